@@ -67,7 +67,9 @@ class JobConfig:
     # Regularization of the bias-only model (absolute L2 weights).
     bias_reg_user: float = 15.0
     bias_reg_item: float = 10.0
-    bias_tolerance: float = 1e-7
+    # Alternating updates stop when no bias moves by more than this; the
+    # remaining error is of the same order, well inside 1e-4.
+    bias_tolerance: float = 1e-6
     bias_max_iterations: int = 200
     # SVD++ settings.
     factors: int = 20

@@ -100,9 +100,10 @@ def test_rmse(spark: SparkSession, base: str, model: sv.SvdppModel, config: JobC
 
 
 def svdpp_fit(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
-    """Fit SVD++ on the training side, store user, item and metadata tables,
-    store the test RMSE beside them and return the stored item table."""
-    location = job_path(spark, "svdpp_fit", base, _config_key(config))
+    """Fit SVD++ on the training side and store user, item and metadata tables at
+    the model location (replacing any stored model), store the test RMSE beside
+    them and return the stored item table. Later jobs load this model."""
+    location = model_location(spark, base, config)
     ms.save_model(fit(spark, base, config), location)
     model = ms.load_model(spark, location)
     test_rmse(spark, base, model, config).write.mode("overwrite").parquet(f"{location}/test_rmse")
