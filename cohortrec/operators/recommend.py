@@ -76,3 +76,11 @@ def recommendation_lists(cohorts: DataFrame, top_items: DataFrame) -> DataFrame:
     return cohorts.select(*COHORT_KEYS).join(lists, COHORT_KEYS, "left").select(
         *COHORT_KEYS, or_empty(F.col("recommended_items")).alias("recommended_items")
     )
+
+
+def filter_cohort(df: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Rows whose (segment, city) is one of ``cohorts``; labels must already be cleaned.
+
+    A semi join keeps each row at most once however many times a cohort is listed.
+    """
+    return df.join(cohorts.select(*COHORT_KEYS), COHORT_KEYS, "left_semi")

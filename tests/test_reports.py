@@ -80,3 +80,17 @@ def test_leak_check_reports_and_fails_on_a_leaked_buyer(spark):
 
 def test_leak_check_job_passes_on_clean_pipeline(spark, smoke_dir):
     assert audits.holdout_leak_check(spark, smoke_dir).count() == 0
+
+
+def test_filter_cohort_and_preview(spark):
+    from cohortrec.operators.evaluate import report_preview
+    from cohortrec.operators.recommend import filter_cohort
+
+    rows = spark.createDataFrame(
+        [(1, "grocery stores", "north"), (2, "grocery stores", "south"), (3, None, "north")],
+        "user_id bigint, business_segment string, city_name string",
+    )
+    wanted = spark.createDataFrame([("grocery stores", "north"), ("grocery stores", "north")],
+                                   "business_segment string, city_name string")
+    assert [r["user_id"] for r in filter_cohort(rows, wanted).collect()] == [1]
+    assert [r["user_id"] for r in report_preview(rows, 2).collect()] == [1, 2]
