@@ -71,6 +71,8 @@ class JobConfig:
     # remaining error is of the same order, well inside 1e-4.
     bias_tolerance: float = 1e-6
     bias_max_iterations: int = 200
+    # Plain sweeps before over-relaxation; their change ratio sets the factor.
+    bias_plain_sweeps: int = 4
     # SVD++ settings.
     factors: int = 20
     epochs: int = 20
