@@ -35,3 +35,17 @@ def reply_items(status: Column, body: Column) -> Column:
     field = F.from_json(body, f"`{ITEMS_FIELD}` string").getField(ITEMS_FIELD)
     ok = (status == F.lit(200)) & body.rlike(_FIELD_IS_TEXT) & field.isNotNull()
     return F.when(ok, parse_item_list(field)).otherwise(empty_ids())
+
+
+def reply_outcome(status: Column, body: Column) -> Column:
+    """'failed' (status other than 200), 'malformed' (200 but no bracketed list
+    text in the field, NULL body included), 'empty' (a well-formed list without
+    integers) or 'ok'. The same rules decide what ``reply_items`` returns."""
+    field = F.from_json(body, f"`{ITEMS_FIELD}` string").getField(ITEMS_FIELD)
+    well_formed = F.coalesce(body.rlike(_FIELD_IS_TEXT) & field.isNotNull() & field.rlike(_LIST_TEXT), F.lit(False))
+    return (
+        F.when(F.coalesce(status != F.lit(200), F.lit(True)), F.lit("failed"))
+        .when(~well_formed, F.lit("malformed"))
+        .when(F.size(parse_item_list(field)) == 0, F.lit("empty"))
+        .otherwise(F.lit("ok"))
+    )

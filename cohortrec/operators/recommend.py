@@ -81,6 +81,7 @@ def recommendation_lists(cohorts: DataFrame, top_items: DataFrame) -> DataFrame:
 def filter_cohort(df: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Rows whose (segment, city) is one of ``cohorts``; labels must already be cleaned.
 
-    A semi join keeps each row at most once however many times a cohort is listed.
+    A semi join keeps each row at most once however many times a cohort is listed;
+    the rows keep their own column order.
     """
-    return df.join(cohorts.select(*COHORT_KEYS), COHORT_KEYS, "left_semi")
+    return df.join(cohorts.select(*COHORT_KEYS), COHORT_KEYS, "left_semi").select(*df.columns)

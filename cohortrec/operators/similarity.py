@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortrec.config import DEFAULT, JobConfig
 from cohortrec.functions.arrays import or_empty
-from cohortrec.functions.replies import reply_items
+from cohortrec.functions.replies import reply_items, reply_outcome
 from cohortrec.schemas import COHORT_KEYS
 
 BASKET_KEYS = ["user_id", *COHORT_KEYS]
@@ -112,6 +112,25 @@ def parse_similar_items(responses: DataFrame) -> DataFrame:
     )
 
 
+def reply_failures(responses: DataFrame) -> DataFrame:
+    """Per UTC day of fetch and status: replies, and the count and share that
+    failed, came back with an empty list or were malformed.
+
+    (day, status) groups are few, and the counts combine map-side, so a day or
+    status holding most replies costs one partial row per task.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("fetched_at")) / F.lit(86400)).cast("int"))
+    outcomes = responses.select(day.alias("fetch_day"), "status", reply_outcome(F.col("status"), F.col("body")).alias("o"))
+    counts = outcomes.groupBy("fetch_day", "status").agg(
+        F.count(F.lit(1)).alias("replies"),
+        *[F.count(F.when(F.col("o") == F.lit(o), 1)).alias(o) for o in ("failed", "empty", "malformed")],
+    )
+    return counts.select(
+        "fetch_day", "status", "replies", "failed", "empty", "malformed",
+        *[(F.col(o) / F.col("replies")).alias(f"{o}_share") for o in ("failed", "empty", "malformed")],
+    )
+
+
 def latest_replies(responses: DataFrame) -> DataFrame:
     """Newest reply per (user_id, item_id): latest fetched_at, then higher status,
     then greater body in binary order with NULL lowest.

@@ -146,3 +146,20 @@ def parse_similar_items(spark: SparkSession, base: str) -> DataFrame:
 def basket_similar_items_from_responses(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     s = load_sources(spark, base)
     return sm.basket_similar_items_from_responses(first_basket(spark, base, config), s.similarity_responses)
+
+
+def filter_cohort(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Ratings of the cohorts that held-out buyers need lists for: the rows the
+    ranking step reads."""
+    cohorts = bk.distinct_cohorts(order_baskets(spark, base, config))
+    return rc.filter_cohort(ratings_table(spark, base, config), cohorts)
+
+
+def report_preview(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """First five rows of the baseline report in key order, a quick look at a run."""
+    return ev.report_preview(baseline_report(spark, base, config))
+
+
+def similarity_responses_failures(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and status, how many stored service replies failed, were empty or malformed."""
+    return sm.reply_failures(load_sources(spark, base).similarity_responses)

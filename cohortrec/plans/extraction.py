@@ -132,3 +132,9 @@ def rating_bounds(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -
 def rating_triples(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     return rt.rating_triples(build_ratings(spark, base, config))
 
+
+
+def sort_interactions(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """The raw interaction log by buyer descending, then time. The sort key
+    includes the time, so range partitioning splits a buyer with many rows."""
+    return ix.sort_interactions(ix.interaction_log(load_sources(spark, base), config))

@@ -14,7 +14,7 @@ from cohortrec.operators import recommend as rc
 from cohortrec.operators import similarity as sm
 from cohortrec.operators import svdpp as sv
 from cohortrec.operators.ratings import rating_triples
-from cohortrec.plans.evaluation import first_basket, order_baskets, report_path, similar_items
+from cohortrec.plans.evaluation import baseline_report, first_basket, order_baskets, report_path, similar_items
 from cohortrec.plans.extraction import ratings_table
 from cohortrec.plans.workspace import job_path
 from cohortrec.sources import model_store as ms
@@ -150,3 +150,21 @@ def holdout_report(spark: SparkSession, base: str, config: JobConfig = DEFAULT)
     report.write.mode("overwrite").parquet(path)
     write_report_csv(spark.read.parquet(path), report_path(spark, base, "holdout_report"))
     return spark.read.parquet(path)
+
+
+def svdpp_predict(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """The stored model's clipped estimate for every test-side rating row; buyers
+    or items the model never saw fall back to the bias terms it has. The model is
+    obtained first: a fit rewrites the ratings table the test rows are read from."""
+    model = fit_or_load(spark, base, config)
+    _, split = split_triples(spark, base, config)
+    return sv.predict(model, split.where(F.col("is_test")).select("user_id", "item_id", "rating"))
+
+
+def hit_rate_summary_model(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Headline figures of the fitted-model report beside those of the baseline report."""
+    model = ev.hit_rate_summary(holdout_report(spark, base, config))
+    baseline = ev.hit_rate_summary(baseline_report(spark, base, config))
+    return model.select(F.lit("model").alias("ranking"), "*").unionByName(
+        baseline.select(F.lit("baseline").alias("ranking"), "*")
+    )
