@@ -18,6 +18,7 @@ from cohortrec.plans.extraction import build_ratings, ratings_table
 from cohortrec.plans.workspace import job_path
 from cohortrec.schemas import COHORT_KEYS
 from cohortrec.sources.report_csv import read_report_csv, write_report_csv
+from cohortrec.sources import tables
 from cohortrec.sources.tables import load_sources
 
 
@@ -163,3 +164,23 @@ def report_preview(spark: SparkSession, base: str, config: JobConfig = DEFAULT)
 def similarity_responses_failures(spark: SparkSession, base: str) -> DataFrame:
     """Per day and status, how many stored service replies failed, were empty or malformed."""
     return sm.reply_failures(load_sources(spark, base).similarity_responses)
+
+
+# Spark SQL text that sql_source runs by default: every order line of held-out
+# buyers with their raw segment and delivery city (the rows of holdout_order_lines).
+HOLDOUT_ORDER_LINES_SQL = """
+SELECT h.user_id, a.business_segment, o.city_name, o.order_id, p.package_id AS item_id
+FROM holdout_users h
+JOIN buyer_accounts a ON a.user_id = h.user_id
+JOIN buyer_orders o ON o.user_id = h.user_id
+JOIN order_products p ON p.order_id = o.order_id
+"""
+
+
+def sql_source(spark: SparkSession, base: str, query: str = HOLDOUT_ORDER_LINES_SQL) -> DataFrame:
+    """Run SQL text over the source tables, each registered as a temporary view
+    under its own name, and return the result with its column names. Catalyst
+    plans the text like any DataFrame job, so filters and column pruning reach
+    the Parquet scans. Views are per session: one base folder at a time."""
+    tables.register_views(spark, base)
+    return tables.sql_source(spark, query)

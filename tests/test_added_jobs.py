@@ -123,3 +123,18 @@ def test_predict_falls_back_for_unknown_ids(spark, smoke_dir):
     assert abs(got[(-1, -2)] - clip(m["mu"])) < 1e-9
     rows = modeling.svdpp_predict(spark, smoke_dir).collect()
     assert all(m["min_rating"] <= r["estimate"] <= m["max_rating"] for r in rows)
+
+
+def test_sql_source_equals_dataframe_job(spark, smoke_dir):
+    got = evaluation.sql_source(spark, smoke_dir)
+    assert got.columns == ["user_id", "business_segment", "city_name", "order_id", "item_id"]
+    want = evaluation.holdout_order_lines(spark, smoke_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    counted = evaluation.sql_source(spark, smoke_dir, "SELECT count(*) AS n FROM holdout_users").collect()
+    assert counted[0]["n"] == _row_count(spark, smoke_dir, "holdout_users")
+
+
+def _row_count(spark, base, name):
+    from cohortrec.sources.tables import read_table
+
+    return read_table(spark, base, name).count()
