@@ -106,7 +106,10 @@ def append_new_interactions(rows: DataFrame, log_path: str) -> None:
 
     The log is partitioned by event day; only the days present in ``rows`` are
     read (a short list, at most one entry per calendar day), so the check costs
-    the touched days, not the whole log.
+    the touched days, not the whole log. Rows are rebalanced by day before the
+    write: adaptive execution merges small days into one task and splits a day
+    that holds most rows by size, so a batch adds about one file per day (more
+    only for a large day) instead of one per task and day.
     """
     spark = rows.sparkSession
     fresh = with_event_day(rows.select(*INTERACTION_KEYS).distinct())
@@ -115,7 +118,7 @@ def append_new_interactions(rows: DataFrame, log_path: str) -> None:
         days = [r["event_day"] for r in fresh.select("event_day").distinct().collect()]
         held = log.where(F.col("event_day").isin(days)).select(*INTERACTION_KEYS, "event_day")
         fresh = fresh.join(held, [*INTERACTION_KEYS, "event_day"], "left_anti")
-    fresh.write.mode("append").partitionBy("event_day").parquet(log_path)
+    fresh.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(log_path)
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
