@@ -8,13 +8,15 @@ sets, a metric. The join works by regions around pivots:
    lies in as many regions as it has keys. With 64 keys of 4 hashes, two documents at
    the similarity threshold share no region with a chance below 1e-10.
 3. The document with the smallest id is a region's pivot. Exact distances to pivots
-   link most of a region at once.
-4. What a region still holds in different components is joined again without the
-   pivot. By the triangle inequality only documents whose distances to the pivot
-   differ by at most the join distance can be linked, so those are compared, exactly.
+   link most of a region at once, and the links found so far give components.
+4. Around a pivot whose documents are still in several components, the regions join
+   again, without the pivot. By the triangle inequality two documents can be linked
+   only if their distances to the pivot differ by at most the join distance: large
+   groups are cut into rings of that width, each document enters the windows of its own
+   and the neighbouring rings, and a window compares its documents exactly.
 
-No step lists the pairs among documents that a pivot already connects, so a group of
-copies costs as many comparisons as it has members, times the few pivots it meets.
+Windows hold a bounded number of documents and return one link for two components,
+not all pairs, so a group of copies gives as many rows as it has members.
 
 Defined cases: a null text, or one without words, has an empty set and is linked with
 nothing; rows that repeat an id count as one document; an empty table gives an empty
@@ -36,7 +38,10 @@ from cohortrec.plans.workspace import write_run_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
+REACH = 1 - SIMILARITY_PERCENT / 100
 KEYS, HASHES_PER_KEY = 64, 4
+#: Documents of one part of a ring; a window holds at most two parts.
+WINDOW_DOCS = 1500
 
 
 def _min_hash_keys(shingles: np.ndarray) -> np.ndarray:
@@ -74,12 +79,17 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 shingle_set(text, SHINGLE_WORDS).view(np.int64) for text in part["text"]]})
 
 
+def _shingle_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc, shingles) for the wanted documents."""
+    return write_run_table(
+        docs.join(wanted.withColumnRenamed("doc", "doc_id"), "doc_id")
+        .mapInPandas(_sets, "doc long, shingles array<long>"), "shingle-sets")
+
+
 def _distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Exact distance of each (a, b) pair, and whether it is a link."""
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = write_run_table(
-        docs.select("doc_id", "text").join(asked, "doc_id").mapInPandas(_sets, "doc long, shingles array<long>"),
-        "shingle-sets")
+    pairs = write_run_table(pairs.distinct(), "pairs")
+    sets = _shingle_sets(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), docs)
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
     return write_run_table(
@@ -107,15 +117,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("docs > 1").drop("docs"), "pivots")
     around = write_run_table(
         placed.join(pivots, "region", "left").where(F.coalesce("pivot", "doc") != F.col("doc")), "regions")
-    to_pivot = _distances(around.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(), docs)
+    to_pivot = _distances(around.select(F.col("doc").alias("a"), F.col("pivot").alias("b")), docs)
     links = to_pivot.where("linked").select("a", "b")
     found = write_run_table(connected_components(links), "components")
 
-    rest = _unsettled(around, to_pivot, found)
-    if not rest.isEmpty():
-        more = _distances(rest, docs).where("linked").select("a", "b")
-        if not more.isEmpty():
-            found = write_run_table(connected_components(links.unionByName(more)), "components")
+    more = _window_links(to_pivot, found, docs)
+    if not more.isEmpty():
+        found = write_run_table(connected_components(links.unionByName(more)), "components")
     of_set = distinct.select(*marks, "doc").join(
         found.withColumnRenamed("node", "doc"), "doc", "left").select(
         *marks, F.coalesce("component", "doc").alias("component"))
@@ -124,26 +132,65 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _unsettled(around: DataFrame, to_pivot: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of one region, besides its pivot, that are in different components and
-    may be linked by their distances to the pivot."""
+def _window_links(to_pivot: DataFrame, found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between components, among the documents around each pivot."""
     placed = (
-        around.join(found.withColumnRenamed("node", "doc"), "doc", "left")
+        to_pivot.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance")
+        .join(found.withColumnRenamed("node", "doc"), "doc", "left")
         .withColumn("component", F.coalesce("component", "doc"))
     )
-    mixed = placed.groupBy("region").agg(
-        F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    members = write_run_table(
-        placed.join(mixed.select("region"), "region")
-        .join(to_pivot.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance"), ["doc", "pivot"])
-        .select("region", "doc", "component", "distance"), "mixed-regions")
-    other = members.select("region", *[F.col(c).alias(f"other_{c}") for c in ("doc", "component", "distance")])
-    reach = 1 - SIMILARITY_PERCENT / 100 + 1e-9
-    pairs = members.join(other, "region").where(
-        (F.col("component") < F.col("other_component"))
-        & (F.abs(F.col("distance") - F.col("other_distance")) <= reach)
-    ).select(F.greatest("doc", "other_doc").alias("a"), F.least("doc", "other_doc").alias("b")).distinct()
-    return write_run_table(pairs.join(to_pivot, ["a", "b"], "left_anti"), "unsettled")
+    mixed = placed.groupBy("pivot").agg(
+        F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("size"),
+    ).where("first < last").select("pivot", F.ceil(F.col("size") / WINDOW_DOCS).alias("parts"))
+    members = write_run_table(placed.join(mixed, "pivot"), "around-mixed")
+
+    # A unit is one part of one ring; a window holds two units, or one against itself.
+    ring = F.when(F.col("parts") == 1, 0).otherwise(F.floor(F.col("distance") / REACH)).cast("long")
+    rings = F.when(F.col("parts") == 1, F.array(ring)).otherwise(F.array(ring - 1, ring, ring + 1))
+    parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    units = F.flatten(F.transform(rings, lambda r: F.transform(parts, lambda p: r * F.col("parts") + p)))
+    windows = (
+        members.withColumn("unit", ring * F.col("parts") + F.pmod(F.xxhash64("doc"), F.col("parts")))
+        .withColumn("other", F.explode(units))
+        .select("pivot", F.least("unit", "other").alias("low"), F.greatest("unit", "other").alias("high"),
+                "unit", "doc", "component")
+    )
+    sets = _shingle_sets(members.select("doc").distinct(), docs)
+    return write_run_table(
+        windows.join(sets, "doc").groupBy("pivot", "low", "high")
+        .applyInPandas(_compare_window, "a long, b long"), "window-links")
+
+
+def _compare_window(window: pd.DataFrame) -> pd.DataFrame:
+    """One link for each two components that are linked in this window."""
+    window = window.drop_duplicates("doc")
+    component = window["component"].to_numpy()
+    sizes = np.array([len(s) for s in window["shingles"]])
+    nothing = pd.DataFrame({"a": [], "b": []})
+    if len(window) < 2 or (component == component[0]).all():
+        return nothing
+    # Shingles of a single document can't be common to two.
+    flat, owner = np.concatenate(window["shingles"].to_numpy()), np.repeat(np.arange(len(window)), sizes)
+    _, column, times = np.unique(flat, return_inverse=True, return_counts=True)
+    shared = times > 1
+    number = np.cumsum(shared) - 1
+    keep = shared[column]
+    owner, column = owner[keep], number[column[keep]]
+    common = np.zeros((len(window), len(window)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for start in range(0, int(shared.sum()), 4096):
+        at = slice(*np.searchsorted(column, [start, start + 4096]))
+        has = np.zeros((len(window), 4096), np.float32)
+        has[owner[at], column[at] - start] = 1
+        common += has @ has.T
+    union = sizes[:, None] + sizes[None, :] - common
+    a, b = np.nonzero((100 * common >= SIMILARITY_PERCENT * union) & (component[:, None] < component[None, :]))
+    if not len(a):
+        return nothing
+    links = pd.DataFrame({"from": component[a], "to": component[b], "a": a, "b": b}).drop_duplicates(["from", "to"])
+    ids = window["doc"].to_numpy()
+    return pd.DataFrame({"a": ids[links["a"]], "b": ids[links["b"]]})
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
