@@ -79,17 +79,15 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 shingle_set(text, SHINGLE_WORDS).view(np.int64) for text in part["text"]]})
 
 
-def _shingle_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """(doc, shingles) for the wanted documents."""
+def _shingle_sets(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc, shingles) for every document in a pair; the only step that moves texts."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     return write_run_table(
-        docs.join(wanted.withColumnRenamed("doc", "doc_id"), "doc_id")
-        .mapInPandas(_sets, "doc long, shingles array<long>"), "shingle-sets")
+        docs.join(wanted, "doc_id").mapInPandas(_sets, "doc long, shingles array<long>"), "shingle-sets")
 
 
-def _distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Exact distance of each (a, b) pair, and whether it is a link."""
-    pairs = write_run_table(pairs.distinct(), "pairs")
-    sets = _shingle_sets(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct(), docs)
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
     return write_run_table(
@@ -117,11 +115,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("docs > 1").drop("docs"), "pivots")
     around = write_run_table(
         placed.join(pivots, "region", "left").where(F.coalesce("pivot", "doc") != F.col("doc")), "regions")
-    to_pivot = _distances(around.select(F.col("doc").alias("a"), F.col("pivot").alias("b")), docs)
+    pairs = write_run_table(around.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
+    sets = _shingle_sets(pairs, docs)
+    to_pivot = _distances(pairs, sets)
     links = to_pivot.where("linked").select("a", "b")
     found = write_run_table(connected_components(links), "components")
 
-    more = _window_links(to_pivot, found, docs)
+    more = _window_links(to_pivot, found, sets)
     if not more.isEmpty():
         found = write_run_table(connected_components(links.unionByName(more)), "components")
     of_set = distinct.select(*marks, "doc").join(
@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _window_links(to_pivot: DataFrame, found: DataFrame, docs: DataFrame) -> DataFrame:
+def _window_links(to_pivot: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between components, among the documents around each pivot."""
     placed = (
         to_pivot.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance")
@@ -155,7 +155,6 @@ def _window_links(to_pivot: DataFrame, found: DataFrame, docs: DataFrame) -> Dat
         .select("pivot", F.least("unit", "other").alias("low"), F.greatest("unit", "other").alias("high"),
                 "unit", "doc", "component")
     )
-    sets = _shingle_sets(members.select("doc").distinct(), docs)
     return write_run_table(
         windows.join(sets, "doc").groupBy("pivot", "low", "high")
         .applyInPandas(_compare_window, "a long, b long"), "window-links")
