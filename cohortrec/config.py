@@ -27,6 +27,8 @@ class JobConfig:
         "search_quick_add": "search",
     })
     purchase_label: str = "Purchase"
+    # Interaction labels kept in the enriched log and all that builds on it; None keeps all.
+    event_types: tuple | None = None
     # Raw segment labels of accounts that are not customers.
     denied_segments: tuple = ("Internal QA Accounts", "Demo Van")
     # Raw sub-type segment label -> parent segment.
@@ -80,6 +82,8 @@ class JobConfig:
     reg: float = 0.02
     init_std: float = 0.1
     validation_fraction: float = 0.1
+    # Further epochs over all training pairs, once the validation slice has done its work.
+    refit_epochs: int = 5
 
     def feed_label_map(self) -> dict:
         return dict(self.feed_labels)

@@ -21,3 +21,8 @@ def parse_id(c: Column) -> Column:
     """The 64-bit integer held by the text after stripping white space, else NULL."""
     trimmed = strip_outer(c)
     return F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast("bigint"))
+
+
+def is_integer_text(c: Column) -> Column:
+    """Whether the text is a decimal integer of any size, outer white space aside."""
+    return strip_outer(c).rlike(INTEGER_TEXT)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrec.config import DEFAULT, JobConfig
-from cohortrec.functions.ids import has_id_text, parse_id
+from cohortrec.functions.ids import has_id_text, is_integer_text, parse_id
 from cohortrec.functions.labels import apply_aliases, in_list, normalize_label
 from cohortrec.operators.interactions import filter_active_users
 from cohortrec.schemas import FEED_EVENTS
@@ -98,7 +98,7 @@ def tag_feed_rows(feed_events: DataFrame, buyer_accounts: DataFrame) -> DataFram
     rows = with_id.unionByName(without_id)
     reason = (
         F.when(~has_id_text(F.col("user_id")), "missing_user")
-        .when(F.col("_id").isNull(), "bad_user")
+        .when(~is_integer_text(F.col("user_id")), "bad_user")
         .when(F.col("_known").isNull(), "unknown_user")
         .when(F.col("package_id").isNull(), "missing_item")
         .when(F.col("received_at") < F.col("timestamp"), "arrived_before_event")

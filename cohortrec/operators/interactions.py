@@ -140,13 +140,13 @@ def buyer_profiles(buyer_accounts: DataFrame, buyer_orders: DataFrame, config: J
     return profiles.join(order_locations(buyer_orders), "user_id")
 
 
-def extract_interactions(sources, config: JobConfig = DEFAULT, event_types=None) -> DataFrame:
+def extract_interactions(sources, config: JobConfig = DEFAULT) -> DataFrame:
     """Distinct interaction log enriched with raw segment and every buyer location.
 
     The log is distinct, each buyer has one account and locations are distinct
     per buyer, so the joined rows are distinct without another aggregation.
     """
-    log = filter_event_types(interaction_log(sources, config), event_types)
+    log = filter_event_types(interaction_log(sources, config), config.event_types)
     profiles = buyer_profiles(sources.buyer_accounts, sources.buyer_orders, config)
     return log.join(profiles, "user_id").select(
         *INTERACTION_KEYS, "business_segment", "city_name", "district_name"

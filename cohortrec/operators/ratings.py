@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortrec.config import DEFAULT, JobConfig
 from cohortrec.functions.labels import apply_aliases, in_list, lookup, normalize_label
 from cohortrec.functions.time import time_decay
-from cohortrec.operators.interactions import buyer_profiles, interaction_log
+from cohortrec.operators.interactions import buyer_profiles, filter_event_types, interaction_log
 from cohortrec.schemas import INTERACTION_KEYS
 
 RATING_COLUMNS = [*INTERACTION_KEYS, "business_segment", "city_name", "district_name", "rating", "decayed_rating"]
@@ -81,7 +81,7 @@ def prepare_enriched(enriched: DataFrame, holdout_users: DataFrame, config: JobC
     return holdout_anti_join(out, holdout_users).select(*RATING_COLUMNS)
 
 
-def prepare_ratings(sources, config: JobConfig = DEFAULT, event_types=None) -> DataFrame:
+def prepare_ratings(sources, config: JobConfig = DEFAULT) -> DataFrame:
     """Cleaned, rated and decayed interactions without held-out buyers.
 
     One output row per enriched interaction that survives the rules; rows that
@@ -90,8 +90,7 @@ def prepare_ratings(sources, config: JobConfig = DEFAULT, event_types=None) -> D
     profiles = clean_profiles(buyer_profiles(sources.buyer_accounts, sources.buyer_orders, config), config)
     profiles = holdout_anti_join(profiles, sources.holdout_users)
     log = interaction_log(sources, config)
-    if event_types is not None:
-        log = log.where(F.col("event_type").isin(list(event_types)))
+    log = filter_event_types(log, config.event_types)
     rated = decayed_rating(event_rating(log.join(profiles, "user_id"), config.event_rating_map()), config.decay_rate)
     return rated.select(*RATING_COLUMNS)
 

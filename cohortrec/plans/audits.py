@@ -10,7 +10,7 @@ from cohortrec.operators import sketches as sk
 from cohortrec.operators.ratings import rating_triples
 from cohortrec.operators.similarity import order_item_sets
 from cohortrec.plans.extraction import ratings_table
-from cohortrec.plans.workspace import job_path, write_table
+from cohortrec.plans.workspace import run_path, write_run_table, write_table
 from cohortrec.sources.tables import load_sources, read_table
 
 
@@ -33,10 +33,15 @@ def order_integrity_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_quality_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantined feed rows with their reason, written to their own table."""
+    """Quarantined feed rows with their reason; see ``split_feed`` for the clean ones."""
+    return split_feed(spark, base)[1]
+
+
+def split_feed(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The clean feed rows and the quarantined ones, each stored as a table."""
     s = load_sources(spark, base)
-    _, quarantined = au.split_feed_rows(s.feed_events, s.buyer_accounts)
-    return write_table(quarantined, job_path(spark, "feed_quality_quarantine", base, "quarantine"))
+    clean, quarantined = au.split_feed_rows(s.feed_events, s.buyer_accounts)
+    return write_run_table(clean, "clean-feed"), write_run_table(quarantined, "quarantine")
 
 
 def holdout_leak_check(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -48,8 +53,10 @@ def holdout_leak_check(spark: SparkSession, base: str, config: JobConfig = DEFAU
     leaks = au.holdout_leaks(
         s.holdout_users, ratings=ratings, triples=rating_triples(ratings), similarity=similarity_buyers
     )
-    if not leaks.isEmpty():
-        raise HoldoutLeak(f"held-out buyers leaked: {leaks.limit(20).collect()}")
+    path = run_path(spark, "holdout-leaks")
+    leaks = write_table(leaks, path)
+    if found := leaks.count():
+        raise HoldoutLeak(f"{found} held-out buyers leaked; all are listed in {path}")
     return leaks
 
 

@@ -9,7 +9,7 @@ from cohortrec.config import DEFAULT, JobConfig
 from cohortrec.functions.ids import parse_id
 from cohortrec.operators import interactions as ix
 from cohortrec.operators import ratings as rt
-from cohortrec.plans.workspace import job_path, write_table
+from cohortrec.plans.workspace import job_path, write_run_table, write_table
 from cohortrec.sources.tables import load_sources, read_table
 
 
@@ -68,7 +68,15 @@ def attach_order_locations(spark: SparkSession, base: str, config: JobConfig = D
 def extract_interactions(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Enriched interaction log, written as a table and read back."""
     out = ix.extract_interactions(load_sources(spark, base), config)
-    return write_table(out, job_path(spark, "extract_interactions", base, "interactions"))
+    return write_run_table(out, "interactions")
+
+
+def filter_event_type(
+    spark: SparkSession, base: str, config: JobConfig = DEFAULT, event_types=("Purchase",),
+) -> DataFrame:
+    """Enriched interactions of the given event types only, by default purchases.
+    ``config.event_types`` makes the same choice for every job built on the log."""
+    return ix.extract_interactions(load_sources(spark, base), config.replace(event_types=tuple(event_types)))
 
 
 def drop_missing_cohort(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -118,7 +126,7 @@ def build_ratings(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -
 def ratings_table(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Ratings written to the shared folder and read back, so that later steps
     (candidates, scores, training) reuse one materialized table."""
-    return write_table(build_ratings(spark, base, config), job_path(spark, "ratings", base, "ratings"))
+    return write_run_table(build_ratings(spark, base, config), "ratings")
 
 
 def prepare_ratings(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timezone
+from functools import lru_cache
+from pathlib import Path
 
 import duckdb
+import pytest
 
 TABLES = [
     "feed_events", "buyer_accounts", "buyer_orders", "order_shipments", "order_products",
@@ -67,3 +70,15 @@ def diff(spark_rows, duck_rows, decimals=6, show=5):
         "spark_rows": len(a), "duck_rows": len(b),
         "only_spark": sorted(sa - sb)[:show], "only_duck": sorted(sb - sa)[:show],
     }
+
+
+@lru_cache(maxsize=None)
+def duck_for(base: str):
+    return duck(base)
+
+
+def folder_or_skip(data_root: str, name: str) -> str:
+    path = f"{data_root}/{name}"
+    if not Path(path).is_dir():
+        pytest.skip(f"no {name} tables")
+    return path

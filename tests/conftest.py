@@ -7,14 +7,10 @@ from __future__ import annotations
 
 import os
 import tempfile
-from functools import lru_cache
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-import compare
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -45,15 +41,3 @@ def spark(scratch):
 @pytest.fixture(scope="session")
 def smoke_dir(data_root) -> str:
     return f"{data_root}/sf0.001"
-
-
-@lru_cache(maxsize=None)
-def duck_for(base: str):
-    return compare.duck(base)
-
-
-def folder_or_skip(data_root: str, name: str) -> str:
-    path = f"{data_root}/{name}"
-    if not Path(path).is_dir():
-        pytest.skip(f"no {name} tables")
-    return path

@@ -10,7 +10,7 @@ import pytest
 
 import compare
 from cohortrec.plans import audits, evaluation, extraction, reference_sql, streams
-from conftest import duck_for, folder_or_skip
+from compare import duck_for, folder_or_skip
 
 JOB_MODULES = (extraction, evaluation, audits, streams)
 

@@ -12,7 +12,7 @@ from cohortrec.operators import audits as au
 from cohortrec.operators.evaluate import REPORT_COLUMNS
 from cohortrec.plans import audits, reference_sql
 from cohortrec.sources.report_csv import read_report_csv, write_report_csv
-from conftest import duck_for
+from compare import duck_for
 
 
 def test_report_csv_reads_back_whole_records(spark, scratch):

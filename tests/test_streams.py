@@ -21,7 +21,7 @@ from cohortrec.plans import reference_sql, streams
 from cohortrec.sources.tables import read_table
 from cohortrec.streaming import orders
 from cohortrec.streaming.tables import SlotTable
-from conftest import duck_for
+from compare import duck_for
 
 
 def cut(source: Path, parts: int) -> list:
