@@ -13,7 +13,8 @@ possible:
 3. Where one seed has different stretches, at the edges of repeated passages, the
    suffixes at each window are sorted: by their first words to a shallow depth, then
    only the groups still tied by the remaining words. Neighbours that agree over the
-   whole window are copies, judged by their bytes.
+   whole window are copies, judged by their bytes. A seed with more stretches than one
+   task should sort has its windows grouped by their bytes instead.
 
 Defined cases: a null text counts as empty; texts below ``MATCH_BYTES`` bytes stay as
 they are; matches are judged on the input and never cross documents; repeated ids make
@@ -175,13 +176,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     edges = firsts.where("edge")
     places = max(1, edges.count() // SORT_ROWS)
+    crowded = write_run_table(
+        edges.groupBy("seed").count().where(F.col("count") > SORT_ROWS).select("seed"), "crowded-seeds")
+    sorted_edges = _bodies(docs, edges.join(crowded, "seed", "left_anti"), places).groupBy("place").applyInPandas(
+        _repeated_windows, "doc long, start long, windows long")
+    spans = whole.unionByName(sorted_edges)
+    if crowded.isEmpty():
+        return spans
+    return spans.unionByName(_windows_seen_before(_bodies(docs, edges.join(crowded, "seed", "left_semi"), places)))
+
+
+def _bodies(docs: DataFrame, edges: DataFrame, places: int) -> DataFrame:
+    """(doc, start, place, body): the bytes of these stretches, seeds dealt over places."""
     wanted = edges.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct(
         F.col("first.start").alias("start"), "windows", F.pmod("seed", F.lit(places)).alias("place"))).alias("wanted"))
-    partly = (
-        docs.join(wanted, "doc").mapInPandas(_cut_out, "doc long, start long, place long, body binary")
-        .groupBy("place").applyInPandas(_repeated_windows, "doc long, start long, windows long")
-    )
-    return whole.unionByName(partly)
+    return docs.join(wanted, "doc").mapInPandas(_cut_out, "doc long, start long, place long, body binary")
+
+
+def _windows_seen_before(bodies: DataFrame) -> DataFrame:
+    """What ``_repeated_windows`` finds, one window a row, by grouping instead of sorting:
+    windows spread over all tasks, and equal ones are reduced before they are moved."""
+    step = F.explode(F.sequence(F.lit(0), F.length("body") - MATCH_BYTES))
+    windows = write_run_table(
+        bodies.select("doc", "start", "body", step.alias("step"))
+        .select("doc", (F.col("start") + F.col("step")).alias("start"),
+                F.col("body").substr(F.col("step") + 1, F.lit(MATCH_BYTES)).alias("window")), "crowded-windows")
+    firsts = windows.groupBy("window").agg(
+        F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    return windows.join(firsts, "window").where(F.struct("doc", "start") != F.col("first")).select(
+        "doc", "start", F.lit(1).cast("long").alias("windows"))
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -94,7 +94,9 @@ def test_windows_link_components_across_a_pivot():
     assert jaccard._compare_window(window)[["a", "b"]].values.tolist() == [[5, 6]]
 
 
-def test_repeats_match_a_scan_of_all_windows(docs, no_docs, texts):
+@pytest.mark.parametrize("sort_rows", [repeats.SORT_ROWS, 1])
+def test_repeats_match_a_scan_of_all_windows(docs, no_docs, texts, monkeypatch, sort_rows):
+    monkeypatch.setattr(repeats, "SORT_ROWS", sort_rows)
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
         data = (text or "").encode()
