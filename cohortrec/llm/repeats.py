@@ -166,8 +166,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     seeds = write_run_table(
         stretches.groupBy("seed").agg(
             F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("edge"))
-        .where("times > 1").select("seed", "edge"), "repeated-seeds")
-    found = write_run_table(stretches.join(seeds, "seed"), "repeated-stretches")
+        .where("times > 1"), "repeated-seeds")
+    found = write_run_table(stretches.join(seeds.drop("times"), "seed"), "repeated-stretches")
     firsts = write_run_table(
         found.groupBy("seed", "content", "edge", "windows")
         .agg(F.min(F.struct("doc", "start")).alias("first")), "first-stretches")
@@ -176,14 +176,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     edges = firsts.where("edge")
     places = max(1, edges.count() // SORT_ROWS)
-    crowded = write_run_table(
-        edges.groupBy("seed").count().where(F.col("count") > SORT_ROWS).select("seed"), "crowded-seeds")
-    sorted_edges = _bodies(docs, edges.join(crowded, "seed", "left_anti"), places).groupBy("place").applyInPandas(
-        _repeated_windows, "doc long, start long, windows long")
-    spans = whole.unionByName(sorted_edges)
-    if crowded.isEmpty():
-        return spans
-    return spans.unionByName(_windows_seen_before(_bodies(docs, edges.join(crowded, "seed", "left_semi"), places)))
+    crowded = seeds.where(F.col("edge") & (F.col("times") > SORT_ROWS)).select("seed")
+    if not crowded.isEmpty():
+        by_content = _windows_seen_before(_bodies(docs, edges.join(crowded, "seed", "left_semi"), places))
+        whole = whole.unionByName(by_content)
+        edges = edges.join(crowded, "seed", "left_anti")
+    return whole.unionByName(_bodies(docs, edges, places).groupBy("place").applyInPandas(
+        _repeated_windows, "doc long, start long, windows long"))
 
 
 def _bodies(docs: DataFrame, edges: DataFrame, places: int) -> DataFrame:
