@@ -128,10 +128,35 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(spark, docs, no_docs):
     assert mixing.remix_documents(docs).columns == docs.columns
 
 
+def test_mix_holds_the_text_of_its_blocks(spark):
+    # Made-up numbered words, so that every part of a text can be told from the others.
+    rows = [(i, " " + " \n".join(f"{i}:{k}" for k in range(n)), s, i * 7)
+            for i, (n, s) in enumerate([(5000, "a"), (30, "a"), (1, "b"), (700, "b"), (64, None), (900, None)])]
+    many = spark.createDataFrame(rows + [(9, None, "a", 1)], "doc_id long, text string, source string, extra long")
+    taken = {r["doc_id"]: r for r in mixing.taken_words(many).collect()}
+    blocks, shards = {}, {}
+    for r in mixing.mixed_blocks(many, shard_words=1000).orderBy("shard", "place", "source_no", "start").collect():
+        assert len(r["text"].split()) == r["words"]
+        blocks.setdefault((r["source_no"], r["slot"]), []).append(r)
+        shards.setdefault(r["shard"], set()).add(r["source_no"])
+    assert len(shards) == 7 and max(map(len, shards.values())) == 3
+    assert all(sum(r["words"] for r in b) <= 64 and len({r["block"] for r in b}) == 1 for b in blocks.values())
+    held = Counter(w for b in blocks.values() for r in b for w in r["text"].split())
+    mixed = mixing.remix_documents(many).collect()
+    assert Counter(w for r in mixed for w in (r["text"] or "").split()) == held
+    assert all(r["extra"] == (r["doc_id"] * 7 if r["doc_id"] < 9 else 1) for r in mixed)
+    for i, text, _, _ in rows:
+        assert sum(held[w] for w in text.split()) == taken[i]["taken"]
+        assert all(r["text"] in text for r in mixed if r["doc_id"] == i)
+    assert 0 < taken[0]["taken"] < 5000 and [r["text"] for r in mixed if r["doc_id"] == 9] == [None]
+
+
 def test_permutation_visits_every_index():
     for size in (1, 2, 17, 1000):
-        found = mixing.permute(np.arange(size), size, np.full(size, 9, np.uint64))
+        key = np.full(size, 9, np.uint64)
+        found = mixing.permute(np.arange(size), size, key)
         assert sorted(found.tolist()) == list(range(size))
+        assert mixing.permute(found, size, key, back=True).tolist() == list(range(size))
 
 
 def test_packing_loses_no_token(docs, no_docs, texts):
