@@ -201,7 +201,9 @@ def test_language_is_found_from_profiles(spark):
     assert language.fit_profiles(known.limit(0)) == {}
 
 
-def test_model_beats_word_frequencies_on_unseen_texts(spark, no_docs):
+@pytest.mark.parametrize("coded_words", [scoring.CODED_WORDS, 4])
+def test_model_beats_word_frequencies_on_unseen_texts(spark, no_docs, monkeypatch, coded_words):
+    monkeypatch.setattr(scoring, "CODED_WORDS", coded_words)
     rng = random.Random(1)
     # Made-up prose where each word mostly decides the next.
     follow = {w: rng.choices(WORDS, k=2) for w in WORDS}
