@@ -33,12 +33,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrec.llm.components import connected_components
+from cohortrec.llm.idfilter import bit_positions, build_filter, maybe_wanted
 from cohortrec.llm.shingles import scramble, shingle_set
 from cohortrec.plans.workspace import write_run_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-REACH = 1 - SIMILARITY_PERCENT / 100
 KEYS, HASHES_PER_KEY = 64, 4
 #: Documents of one part of a ring; a window holds at most two parts.
 WINDOW_DOCS = 1500
@@ -71,22 +71,25 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "mark_1", "mark_2", "keys"])
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.iloc[start : start + 500]
-            yield pd.DataFrame({"doc": part["doc_id"], "shingles": [
-                shingle_set(text, SHINGLE_WORDS).view(np.int64) for text in part["text"]]})
+def _shingle_sets(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(doc, shingles) for every document in a pair, and a few others. Texts stay where
+    they are read: a filter of fixed size tells which of them to work on."""
+    wanted = build_filter(pairs.select("a").union(pairs.select("b")), "a")
 
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[maybe_wanted(wanted, batch["bits"])]
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start : start + 500]
+                yield pd.DataFrame({"doc": part["doc_id"], "shingles": [
+                    shingle_set(text, width).view(np.int64) for text in part["text"]]})
 
-def _shingle_sets(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """(doc, shingles) for every document in a pair; the only step that moves texts."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     return write_run_table(
-        docs.join(wanted, "doc_id").mapInPandas(_sets, "doc long, shingles array<long>"), "shingle-sets")
+        docs.select("doc_id", "text", bit_positions("doc_id").alias("bits"))
+        .mapInPandas(sets, "doc long, shingles array<long>"), "shingle-sets")
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Exact distance of each (a, b) pair, and whether it is a link."""
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
@@ -94,7 +97,7 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b")), "b")
         .select("a", "b", (1 - common / union).alias("distance"),
-                (100 * common >= SIMILARITY_PERCENT * union).alias("linked")),
+                (100 * common >= percent * union).alias("linked")),
         "distances")
 
 
@@ -109,30 +112,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sketches.where("n_shingles > 0").groupBy(*marks)
         .agg(F.min("doc_id").alias("doc"), F.first("keys").alias("keys")), "distinct-sets")
 
-    placed = distinct.select("doc", F.explode("keys").alias("region"))
+    found = linked_components(
+        distinct.select("doc", F.explode("keys").alias("region")), docs, SHINGLE_WORDS, SIMILARITY_PERCENT)
+    of_set = distinct.select(*marks, "doc").join(
+        found.withColumnRenamed("node", "doc"), "doc", "left").select(
+        *marks, F.coalesce("component", "doc").alias("component"))
+    return sketches.select("doc_id", *marks).join(
+        write_run_table(of_set, "set-components"), marks, "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def linked_components(placed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) of all documents linked with another one. ``placed`` has (doc,
+    region) rows, each document in one or more regions, and documents of a region are
+    compared on their full sets of ``width``-word shingles."""
     pivots = write_run_table(
         placed.groupBy("region").agg(F.min("doc").alias("pivot"), F.count("*").alias("docs"))
         .where("docs > 1").drop("docs"), "pivots")
     around = write_run_table(
         placed.join(pivots, "region", "left").where(F.coalesce("pivot", "doc") != F.col("doc")), "regions")
     pairs = write_run_table(around.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct(), "pairs")
-    sets = _shingle_sets(pairs, docs)
-    to_pivot = _distances(pairs, sets)
+    sets = _shingle_sets(pairs, docs, width)
+    to_pivot = _distances(pairs, sets, percent)
     links = to_pivot.where("linked").select("a", "b")
     found = write_run_table(connected_components(links), "components")
 
-    more = _window_links(to_pivot, found, sets)
+    more = _window_links(to_pivot, found, sets, percent)
     if not more.isEmpty():
         found = write_run_table(connected_components(links.unionByName(more)), "components")
-    of_set = distinct.select(*marks, "doc").join(
-        found.withColumnRenamed("node", "doc"), "doc", "left").select(
-        *marks, F.coalesce("component", "doc").alias("component"))
-    return sketches.select("doc_id", *marks).join(
-        write_run_table(of_set, "set-components"), marks, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return found
 
 
-def _window_links(to_pivot: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+def _window_links(to_pivot: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components, among the documents around each pivot."""
     placed = (
         to_pivot.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance")
@@ -145,7 +156,8 @@ def _window_links(to_pivot: DataFrame, found: DataFrame, sets: DataFrame) -> Dat
     members = write_run_table(placed.join(mixed, "pivot"), "around-mixed")
 
     # A unit is one part of one ring; a window holds two units, or one against itself.
-    ring = F.when(F.col("parts") == 1, 0).otherwise(F.floor(F.col("distance") / REACH)).cast("long")
+    # Rings are a hair wider than the join distance, so that rounding can't part a link.
+    ring = F.when(F.col("parts") == 1, 0).otherwise(F.floor(F.col("distance") / (1 - percent / 100 + 1e-9))).cast("long")
     rings = F.when(F.col("parts") == 1, F.array(ring)).otherwise(F.array(ring - 1, ring, ring + 1))
     parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
     units = F.flatten(F.transform(rings, lambda r: F.transform(parts, lambda p: r * F.col("parts") + p)))
@@ -157,10 +169,10 @@ def _window_links(to_pivot: DataFrame, found: DataFrame, sets: DataFrame) -> Dat
     )
     return write_run_table(
         windows.join(sets, "doc").groupBy("pivot", "low", "high")
-        .applyInPandas(_compare_window, "a long, b long"), "window-links")
+        .applyInPandas(lambda window: _compare_window(window, percent), "a long, b long"), "window-links")
 
 
-def _compare_window(window: pd.DataFrame) -> pd.DataFrame:
+def _compare_window(window: pd.DataFrame, percent: int = SIMILARITY_PERCENT) -> pd.DataFrame:
     """One link for each two components that are linked in this window."""
     window = window.drop_duplicates("doc")
     component = window["component"].to_numpy()
@@ -184,7 +196,7 @@ def _compare_window(window: pd.DataFrame) -> pd.DataFrame:
         has[owner[at], column[at] - start] = 1
         common += has @ has.T
     union = sizes[:, None] + sizes[None, :] - common
-    a, b = np.nonzero((100 * common >= SIMILARITY_PERCENT * union) & (component[:, None] < component[None, :]))
+    a, b = np.nonzero((100 * common >= percent * union) & (component[:, None] < component[None, :]))
     if not len(a):
         return nothing
     links = pd.DataFrame({"from": component[a], "to": component[b], "a": a, "b": b}).drop_duplicates(["from", "to"])
