@@ -2,7 +2,7 @@
 
 A forest of random-projection trees cuts the space into cells. A query walks all
 trees through one priority queue, nearest cell first, until the cells it has seen
-hold enough rows; the rows of those cells are then ranked by their exact inner
+hold enough rows, and those of one tree more than are asked for; the rows of those cells are then ranked by their exact inner
 product. Vectors get one more component that makes their norms equal, so that the
 nearest direction is also the largest product.
 
@@ -42,10 +42,13 @@ class Forest:
     """Trees as (normal, offset, left, right) nodes; a leaf is its cell's number."""
 
     def __init__(self, sample: np.ndarray, radius: float, trees: int, cells: int, seed: int):
-        self.radius, self.sizes = radius, []
+        self.radius, self.sizes, self.tree_of = radius, [], []
         points, rng = self.lift(sample), np.random.default_rng(seed)
         self.most = max(1, len(points) // cells)
-        self.trees = [self._split(points, rng) for _ in range(trees)] if len(points) else []
+        self.trees = []
+        for tree in range(trees if len(points) else 0):
+            self.trees.append(self._split(points, rng))
+            self.tree_of += [tree] * (len(self.sizes) - len(self.tree_of))
 
     def lift(self, vectors: np.ndarray) -> np.ndarray:
         rest = self.radius**2 - np.einsum("ij,ij->i", vectors, vectors)
@@ -76,16 +79,19 @@ class Forest:
                 right = points[rows] @ node[0] > node[1]
                 todo += [(node[2], rows[~right]), (node[3], rows[right])]
 
-    def nearest_cells(self, query: np.ndarray, visit_share: float) -> list[int]:
+    def nearest_cells(self, query: np.ndarray, visit_share: float, n: int) -> list[int]:
+        """Cells to search for ``n`` neighbours; a tree's cells share no rows, so more
+        than ``n`` rows in one tree are the query and ``n`` others."""
         point = np.append(query * (self.radius / np.linalg.norm(query)), 0.0)
         enough = visit_share * sum(self.sizes) / max(1, len(self.trees))
         queue = [(-math.inf, i, tree) for i, tree in enumerate(self.trees)]
-        found, rows, pushed = [], 0, len(queue)
-        while queue and rows < enough:
+        found, rows, pushed, of_tree = [], 0, len(queue), [0] * len(self.trees)
+        while queue and (rows < enough or max(of_tree) <= n):
             off, _, node = heapq.heappop(queue)
             if isinstance(node, int):
                 found.append(node)
                 rows += self.sizes[node]
+                of_tree[self.tree_of[node]] += self.sizes[node]
                 continue
             side = float(point @ node[0] - node[1])
             heapq.heappush(queue, (max(off, side), pushed, node[2]))
@@ -123,7 +129,7 @@ def nearest_neighbors(
     usable = write_run_table(usable_vectors(vectors), "vectors")
     forest = usable.sparkSession.sparkContext.broadcast(fit_forest(usable))
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    candidates = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= n + 1)
+    candidates = usable.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= n + 1)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -133,7 +139,7 @@ def nearest_neighbors(
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            cells = [forest.value.nearest_cells(v, visit_share) for v in batch["vector"]]
+            cells = [forest.value.nearest_cells(v, visit_share, n) for v in batch["vector"]]
             yield batch.assign(cell=cells).explode("cell").dropna().astype({"cell": "int64"})
 
     schema = "vec_id long, vector array<double>, cell long"

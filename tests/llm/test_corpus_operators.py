@@ -244,6 +244,24 @@ def test_neighbours_are_exact_where_all_cells_are_visited(spark):
     assert neighbors.nearest_neighbors(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("size", [2, 12, 45])
+def test_small_tables_give_every_neighbour_owed(spark, size):
+    rng = np.random.default_rng(size)
+    rows = [(i, p.tolist()) for i, p in enumerate(rng.normal(size=(size, 8)))] + [(1, [9.0] * 8)] * 30
+    found = neighbors.nearest_neighbors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()
+    assert Counter(r["query_id"] for r in found) == {q: min(20, size - 1) for q in range(0, size, 20)}
+
+
+def test_recall_at_the_default_setting(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet")
+    rows = [(r["vec_id"], np.array(r["embedding"], float)) for r in table.select("vec_id", "embedding").collect()]
+    found = {(r["query_id"], r["vec_id"]) for r in neighbors.embedding_neighbors(spark, f"{data_root}/sf0.01").collect()}
+    best = {(i, j) for i, v in rows if i % 20 == 0
+            for _, j in sorted((-float(v @ w), j) for j, w in rows if j != i)[:20]}
+    assert len(found) == len(best) and len(found & best) >= 0.9 * len(best)
+
+
 def test_archives_read_back_and_reject_damage(spark):
     pages = [(1, "http://a/x y", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "z" * 200_000)]
     folder = run_path(spark, "archives")
