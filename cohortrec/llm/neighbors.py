@@ -116,7 +116,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 def fit_forest(rows: DataFrame, trees: int = TREES, cells: int = CELLS, seed: int = 0) -> Forest:
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     radius = math.sqrt(rows.agg(F.max(squares)).first()[0] or 0.0)
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow().to_pandas()
+    sample = rows.dropDuplicates(["vec_id"]).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow().to_pandas()
     points = _matrix(sample["vector"]) if len(sample) else np.empty((0, 0))
     return Forest(points, radius, trees, cells, seed)
 
