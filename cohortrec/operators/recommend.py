@@ -30,6 +30,11 @@ def clip(c, low: float, high: float):
     return F.least(F.greatest(c, F.lit(low)), F.lit(high))
 
 
+def damped_score(total, n, mu, low, high, damping: float):
+    """mu + sum(r - mu) / (damping + n), clipped to the rating scale."""
+    return F.least(F.greatest(mu + (total - n * mu) / (F.lit(damping) + n), low), high)
+
+
 def cold_start_scores(triples: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
     """Damped item-bias score of every rated item for an unknown buyer.
 
@@ -41,8 +46,8 @@ def cold_start_scores(triples: DataFrame, config: JobConfig = DEFAULT) -> DataFr
     per_item = triples.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total")
     )
-    raw = F.lit(mu) + (F.col("total") - F.col("n_ratings") * F.lit(mu)) / (F.lit(config.damping) + F.col("n_ratings"))
-    return per_item.select("item_id", "n_ratings", clip(raw, low, high).alias("score"))
+    score = damped_score(F.col("total"), F.col("n_ratings"), F.lit(mu), F.lit(low), F.lit(high), config.damping)
+    return per_item.select("item_id", "n_ratings", score.alias("score"))
 
 
 def top_k_items(candidates: DataFrame, item_scores: DataFrame, k: int, decimals: int) -> DataFrame:
