@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortrec.config import DEFAULT, JobConfig
 from cohortrec.functions.labels import apply_aliases, normalize_label
+from cohortrec.plans.workspace import write_run_table
 from cohortrec.schemas import COHORT_KEYS
 
 
@@ -16,13 +17,13 @@ def holdout_order_lines(
     """Every order line of held-out buyers with raw segment and city, any date.
 
     Lines join orders by their own order id; shipments and branches play no part.
-    The held-out orders are few, so the join with the line table is cheap and
-    adaptive execution can turn it into a broadcast once their size is known.
+    The held-out orders are written first, so that their real size decides how the
+    far larger line table is joined: it stays in place unless they are many.
     """
     held = holdout_users.select("user_id")
     accounts = buyer_accounts.join(held, "user_id", "left_semi").select("user_id", "business_segment")
     orders = buyer_orders.join(held, "user_id", "left_semi").select("order_id", "user_id", "city_name")
-    orders = orders.join(accounts, "user_id")
+    orders = write_run_table(orders.join(accounts, "user_id"), "held-out-orders")
     lines = order_products.select("order_id", F.col("package_id").alias("item_id"))
     return lines.join(orders, "order_id").select("user_id", "business_segment", "city_name", "order_id", "item_id")
 

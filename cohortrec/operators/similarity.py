@@ -10,6 +10,10 @@ hash of the item on one side of the self-join, while the other side repeats the
 order's rows once per bucket. Each (order, bucket) join key then holds at most
 pair_split_items x m pairs, and the buckets spread over the cluster. Counts are
 summed with a partial aggregate right after the join.
+
+Callers that need the neighbours of some items only name them: then only orders that
+hold one of them are joined, and pairs start from those items alone, while item counts
+still cover all baskets. The results are those rows of the full table.
 """
 
 from __future__ import annotations
@@ -35,13 +39,19 @@ def order_item_sets(buyer_orders: DataFrame, order_products: DataFrame, holdout_
     return lines.join(orders, "order_id", "left_semi").distinct()
 
 
-def item_cooccurrence_counts(item_sets: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
-    """(item_a < item_b, together, count_a, count_b) for every pair sharing a basket."""
+def _counted_rows(item_sets: DataFrame, paired: DataFrame, config: JobConfig) -> DataFrame:
+    """``paired`` rows with the order's number of salt buckets and the item's baskets
+    among all ``item_sets``."""
     per_item = item_sets.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_baskets"))
-    per_order = item_sets.groupBy("order_id").agg(
+    per_order = paired.groupBy("order_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(float(config.pair_split_items))).cast("int").alias("splits")
     )
-    rows = item_sets.join(per_order, "order_id").join(per_item, "item_id")
+    return paired.join(per_order, "order_id").join(per_item, "item_id")
+
+
+def item_cooccurrence_counts(item_sets: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
+    """(item_a < item_b, together, count_a, count_b) for every pair sharing a basket."""
+    rows = _counted_rows(item_sets, item_sets, config)
     left = rows.select(
         "order_id",
         F.pmod(F.xxhash64("item_id"), F.col("splits")).cast("int").alias("salt"),
@@ -62,14 +72,18 @@ def item_cooccurrence_counts(item_sets: DataFrame, config: JobConfig = DEFAULT)
 
 def similar_items_from_counts(counts: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
     """Top neighbours per item by cosine score rounded for ranking, ties by lower id."""
-    both = counts.select(
+    return nearest_items(counts.select(
         F.col("item_a").alias("item_id"), F.col("item_b").alias("similar_item_id"),
         "together", F.col("count_a").alias("n_i"), F.col("count_b").alias("n_j"),
     ).unionByName(counts.select(
         F.col("item_b").alias("item_id"), F.col("item_a").alias("similar_item_id"),
         "together", F.col("count_b").alias("n_i"), F.col("count_a").alias("n_j"),
-    ))
-    scored = both.withColumn(
+    )), config)
+
+
+def nearest_items(counted: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
+    """The best neighbours per item of (item_id, similar_item_id, together, n_i, n_j) rows."""
+    scored = counted.withColumn(
         "score", F.col("together") / F.sqrt(F.col("n_i").cast("double") * F.col("n_j").cast("double"))
     ).withColumn("rank_score", F.round(F.col("score"), config.similarity_decimals))
     w = Window.partitionBy("item_id").orderBy(F.desc("rank_score"), F.asc("similar_item_id"))
@@ -80,8 +94,28 @@ def similar_items_from_counts(counts: DataFrame, config: JobConfig = DEFAULT) ->
     )
 
 
-def similar_items(buyer_orders, order_products, holdout_users, config: JobConfig = DEFAULT) -> DataFrame:
+def cooccurrence_of(item_sets: DataFrame, asked: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
+    """(item_id, similar_item_id, together, n_i, n_j) for the ``asked`` items only."""
+    asked = asked.select("item_id").distinct()
+    holding = item_sets.join(asked, "item_id", "left_semi").select("order_id").distinct()
+    rows = _counted_rows(item_sets, item_sets.join(holding, "order_id", "left_semi"), config)
+    left = rows.join(asked, "item_id", "left_semi").select(
+        "order_id", "item_id", F.col("n_baskets").alias("n_i"),
+        F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("salt"))
+    right = rows.select(
+        "order_id", F.col("item_id").alias("similar_item_id"), F.col("n_baskets").alias("n_j"),
+        F.pmod(F.xxhash64("item_id"), F.col("splits")).cast("int").alias("salt"))
+    return left.join(right, ["order_id", "salt"]).where(F.col("item_id") != F.col("similar_item_id")).groupBy(
+        "item_id", "similar_item_id", "n_i", "n_j").agg(F.count(F.lit(1)).alias("together"))
+
+
+def similar_items(
+    buyer_orders, order_products, holdout_users, config: JobConfig = DEFAULT, asked: DataFrame | None = None,
+) -> DataFrame:
+    """Nearest neighbours of every item, or of the ``asked`` (item_id) rows only."""
     sets = order_item_sets(buyer_orders, order_products, holdout_users)
+    if asked is not None:
+        return nearest_items(cooccurrence_of(sets, asked, config), config)
     return similar_items_from_counts(item_cooccurrence_counts(sets, config), config)
 
 

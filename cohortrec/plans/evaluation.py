@@ -15,7 +15,7 @@ from cohortrec.operators import recommend as rc
 from cohortrec.operators import similarity as sm
 from cohortrec.operators.ratings import rating_triples
 from cohortrec.plans.extraction import build_ratings, ratings_table
-from cohortrec.plans.workspace import job_path
+from cohortrec.plans.workspace import job_path, write_run_table
 from cohortrec.schemas import COHORT_KEYS
 from cohortrec.sources.report_csv import read_report_csv, write_report_csv
 from cohortrec.sources import tables
@@ -71,8 +71,23 @@ def similar_items(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -
     return sm.similar_items(s.buyer_orders, s.order_products, s.holdout_users, config)
 
 
+def neighbours_of_baskets(spark: SparkSession, base: str, baskets: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
+    """Each basket with the neighbours of its items; no other item's neighbours are computed."""
+    s = load_sources(spark, base)
+    asked = write_run_table(baskets.select(F.explode("unique_item_ids").alias("item_id")).distinct(), "asked-items")
+    return sm.basket_similar_items(
+        baskets, sm.similar_items(s.buyer_orders, s.order_products, s.holdout_users, config, asked))
+
+
+def stored_baskets(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """First baskets and needed cohorts, from held-out orders that are written once."""
+    baskets = write_run_table(order_baskets(spark, base, config), "order-baskets")
+    return write_run_table(bk.first_basket(baskets), "first-baskets"), bk.distinct_cohorts(baskets)
+
+
 def basket_similar_items(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
-    return sm.basket_similar_items(first_basket(spark, base, config), similar_items(spark, base, config))
+    firsts, _ = stored_baskets(spark, base, config)
+    return neighbours_of_baskets(spark, base, firsts, config)
 
 
 def similar_hit_rate(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -83,11 +98,9 @@ def similar_hit_rate(spark: SparkSession, base: str, config: JobConfig = DEFAULT
 
 def baseline_report(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """The report plan with the damped item-bias baseline, not yet written."""
-    firsts = first_basket(spark, base, config)
-    lists = rc.recommendation_lists(bk.distinct_cohorts(order_baskets(spark, base, config)),
-                                    cohort_top_items(spark, base, config))
-    expanded = sm.basket_similar_items(firsts, similar_items(spark, base, config))
-    return ev.assemble_report(firsts, lists, expanded)
+    firsts, cohorts = stored_baskets(spark, base, config)
+    lists = rc.recommendation_lists(cohorts, cohort_top_items(spark, base, config))
+    return ev.assemble_report(firsts, lists, neighbours_of_baskets(spark, base, firsts, config))
 
 
 def report_path(spark: SparkSession, base: str, name: str) -> str:

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrec.config import DEFAULT, JobConfig
-from cohortrec.operators import baskets as bk
 from cohortrec.operators import evaluate as ev
 from cohortrec.operators import recommend as rc
-from cohortrec.operators import similarity as sm
 from cohortrec.operators import svdpp as sv
 from cohortrec.operators.ratings import rating_triples
-from cohortrec.plans.evaluation import baseline_report, first_basket, order_baskets, report_path, similar_items
+from cohortrec.plans.evaluation import baseline_report, neighbours_of_baskets, report_path, stored_baskets
 from cohortrec.plans.extraction import ratings_table
 from cohortrec.plans.workspace import job_path
 from cohortrec.sources import model_store as ms
@@ -141,11 +139,9 @@ def cohort_recommendations(spark: SparkSession, base: str, config: JobConfig = D
 
 def holdout_report(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Evaluation report with the fitted model's lists, also written as CSV."""
-    firsts = first_basket(spark, base, config)
-    cohorts = bk.distinct_cohorts(order_baskets(spark, base, config))
+    firsts, cohorts = stored_baskets(spark, base, config)
     lists = rc.recommendation_lists(cohorts, cohort_recommendations(spark, base, config))
-    expanded = sm.basket_similar_items(firsts, similar_items(spark, base, config))
-    report = ev.assemble_report(firsts, lists, expanded)
+    report = ev.assemble_report(firsts, lists, neighbours_of_baskets(spark, base, firsts, config))
     path = job_path(spark, "holdout_report", base, "report")
     report.write.mode("overwrite").parquet(path)
     write_report_csv(spark.read.parquet(path), report_path(spark, base, "holdout_report"))
