@@ -1,9 +1,10 @@
 """Streaming jobs over the app feeds.
 
-* Hourly counts: every micro-batch writes its own partial counts per hour,
-  feed, platform and buyer text into its own partition; the result folds the
-  partials, so distinct buyers stay exact across batches and no row is
-  dropped however late it arrives (there is no watermark to fall behind).
+* Hourly counts: every micro-batch adds its rows to a keyed table of counts per
+  hour, feed, platform and buyer text, and then counts anew the buckets it touched.
+  So the counts can be read between batches, distinct buyers stay exact, the stored
+  rows do not pile up, and no row is dropped however late it arrives (there is no
+  watermark to fall behind).
 * Late arrivals: a stateful streaming aggregation per day and feed in
   complete mode; its state holds one row per day and feed, so it stays small.
 * Interaction log: each micro-batch is reduced to distinct interactions,
@@ -20,7 +21,7 @@ from cohortrec.config import DEFAULT, JobConfig
 from cohortrec.operators.interactions import event_feed_scan
 from cohortrec.schemas import INTERACTION_KEYS
 from cohortrec.streaming.runner import run_available
-from cohortrec.streaming.tables import BatchPartitions, read_if_exists
+from cohortrec.streaming.tables import BucketTable, read_if_exists
 
 LATE_AFTER_MICROS = 3600 * 1_000_000
 MICROS = 1_000_000
@@ -53,12 +54,41 @@ def hourly_counts(partials: DataFrame) -> DataFrame:
     )
 
 
+HOUR = ("window_start", "feed", "platform")
+
+
+def add_partials(current: DataFrame | None, partials: DataFrame) -> DataFrame:
+    """Stored rows per hour and buyer with those of another batch added."""
+    rows = partials if current is None else current.unionByName(partials)
+    return rows.groupBy("window_start", "window_end", "feed", "platform", "user_id").agg(F.sum("events").alias("events"))
+
+
+def hourly_tables(state: str) -> tuple[BucketTable, BucketTable]:
+    """Events per hour and buyer, and the counts made from them, in buckets by hour."""
+    return BucketTable(f"{state}/hour-buckets/buyers", HOUR), BucketTable(f"{state}/hour-buckets/counts", HOUR)
+
+
+def count_batch(state: str, feed_rows: DataFrame, batch_id: int) -> None:
+    """Add a batch to the stored rows and publish the counts of the hours it touched. If a
+    run stops in between, the replayed batch adds nothing and publishes them."""
+    buyers, counts = hourly_tables(state)
+    touched = buyers.merge(hourly_partials(feed_rows), add_partials, batch_id)
+    if touched:
+        counts.merge(hourly_counts(buyers.read(feed_rows.sparkSession, touched)), lambda _, new: new)
+
+
+def current_hourly_counts(spark: SparkSession, state: str) -> DataFrame:
+    """The counts as of the last batch, also while the stream is running."""
+    found = hourly_tables(state)[1].read(spark)
+    return found if found is not None else spark.createDataFrame(
+        [], "window_start timestamp, window_end timestamp, feed string, platform string, events bigint, distinct_users bigint")
+
+
 def run_hourly_counts(feed_stream: DataFrame, state: str) -> DataFrame:
-    """Consume the available feed files into per-batch partials and return the counts."""
-    sink = BatchPartitions(f"{state}/partials")
-    writer = feed_stream.writeStream.foreachBatch(lambda batch, batch_id: sink.write(hourly_partials(batch), batch_id))
-    run_available(writer, f"{state}/checkpoint")
-    return hourly_counts(sink.read(feed_stream.sparkSession))
+    """Count the available feed files and return the counts."""
+    writer = feed_stream.writeStream.foreachBatch(lambda batch, batch_id: count_batch(state, batch, batch_id))
+    run_available(writer, f"{state}/hour-buckets/checkpoint")
+    return current_hourly_counts(feed_stream.sparkSession, state)
 
 
 # Late arrivals --------------------------------------------------------------

@@ -1,17 +1,17 @@
 """Incremental jobs over order tables and stored service replies.
 
 * Purchases: orders, shipments and lines land from their own streams into
-  tables partitioned by landing batch. A derive step then joins what is new
-  on one side with everything landed on the others, in three terms, so a line
-  that arrives before its shipment or order is joined once the last of them
-  lands. New distinct rows are appended to the log; a progress table records
+  tables partitioned by landing batch. A derive step then joins new orders with
+  everything landed, earlier orders with new shipments, and what is earlier in both
+  with new lines, so a line that arrives before its shipment or order is joined once
+  the last of them lands, and no combination is joined twice. New distinct rows are appended to the log; a progress table records
   which landing batches are done. If a run stops between the append and the
   progress update, the rerun recomputes the same rows and the anti-join
   against the log drops them.
 * Baskets and the reply cache are keyed tables upserted per batch through a
-  ``SlotTable``; both merges are idempotent set operations (union of item sets,
-  newest reply by a total order), so replayed or reordered batches give the
-  same table.
+  ``BucketTable``, which rewrites only the buckets a batch has keys in; both merges
+  are idempotent set operations (union of item sets, newest reply by a total
+  order), so replayed or reordered batches give the same table.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from cohortrec.operators.similarity import latest_replies
 from cohortrec.schemas import INTERACTION_KEYS
 from cohortrec.streaming.feeds import append_new_interactions
 from cohortrec.streaming.runner import run_available
-from cohortrec.streaming.tables import BatchPartitions, SlotTable, read_if_exists
+from cohortrec.streaming.tables import BatchPartitions, BucketTable, read_if_exists
 
 ORDER_TABLES = ("buyer_orders", "order_shipments", "order_products")
 
@@ -63,15 +63,17 @@ def derive_purchases(
     newest = {
         name: df.agg(F.max("batch_id")).first()[0] for name, df in tables.items()
     }
-    fresh = {name: df.where(F.col("batch_id") > F.lit(done.get(name, -1))) for name, df in tables.items()}
-    terms = []
+    terms, sides = [], dict(tables)
     for name in ORDER_TABLES:
-        if newest[name] is None or newest[name] <= done.get(name, -1):
-            continue
-        sides = {n: (fresh[n] if n == name else tables[n]) for n in ORDER_TABLES}
-        terms.append(purchase_events(
-            sides["buyer_orders"], sides["order_shipments"], sides["order_products"], branches, buyer_accounts, config
-        ).select(*INTERACTION_KEYS))
+        is_new = F.col("batch_id") > F.lit(done.get(name, -1))
+        if newest[name] is not None and newest[name] > done.get(name, -1):
+            fresh = sides | {name: tables[name].where(is_new)}
+            terms.append(purchase_events(
+                fresh["buyer_orders"], fresh["order_shipments"], fresh["order_products"], branches, buyer_accounts, config
+            ).select(*INTERACTION_KEYS))
+        if name not in done:
+            break  # all its rows were new, so nothing earlier is left to join
+        sides[name] = tables[name].where(~is_new)
     if terms:
         append_new_interactions(reduce(DataFrame.unionByName, terms), log_path)
     progress = [(name, int(newest[name])) for name in ORDER_TABLES if newest[name] is not None]
@@ -110,14 +112,14 @@ def merge_baskets(current: DataFrame | None, lines: DataFrame) -> DataFrame:
     return merged.select("order_id", "items", F.size("items").cast("int").alias("n_items"))
 
 
-def merge_basket_batch(table: SlotTable, lines: DataFrame) -> None:
-    table.replace(merge_baskets(table.read(lines.sparkSession), lines))
+def basket_table(state: str) -> BucketTable:
+    return BucketTable(f"{state}/basket-buckets/table", ("order_id",))
 
 
 def run_basket_merge(line_stream: DataFrame, state: str) -> DataFrame:
-    table = SlotTable(f"{state}/baskets")
-    writer = line_stream.writeStream.foreachBatch(lambda batch, batch_id: merge_basket_batch(table, batch))
-    run_available(writer, f"{state}/checkpoint")
+    table = basket_table(state)
+    writer = line_stream.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, merge_baskets, batch_id))
+    run_available(writer, f"{state}/basket-buckets/checkpoint")
     return table.read(line_stream.sparkSession)
 
 
@@ -134,12 +136,12 @@ def merge_replies(current: DataFrame | None, replies: DataFrame) -> DataFrame:
     return latest_replies(rows)
 
 
-def merge_reply_batch(table: SlotTable, replies: DataFrame) -> None:
-    table.replace(merge_replies(table.read(replies.sparkSession), replies))
+def reply_table(state: str) -> BucketTable:
+    return BucketTable(f"{state}/reply-buckets/table", ("user_id", "item_id"))
 
 
 def run_reply_cache(reply_stream: DataFrame, state: str) -> DataFrame:
-    table = SlotTable(f"{state}/cache")
-    writer = reply_stream.writeStream.foreachBatch(lambda batch, batch_id: merge_reply_batch(table, batch))
-    run_available(writer, f"{state}/checkpoint")
+    table = reply_table(state)
+    writer = reply_stream.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, merge_replies, batch_id))
+    run_available(writer, f"{state}/reply-buckets/checkpoint")
     return table.read(reply_stream.sparkSession)

@@ -3,17 +3,18 @@
 ``BatchPartitions`` keeps one partition per micro-batch id and overwrites only
 that partition, so a replayed batch replaces its own earlier output.
 
-``SlotTable`` holds a keyed table that each batch replaces as a whole (an
-upsert): the new version goes to the slot the current version does not use,
-and a one-row pointer naming that slot is then appended under the next version
-number. Readers follow the newest pointer, so a batch that fails half-way is
-never seen, and storage holds at most two versions. Merges written through it
-must be idempotent (merging a batch twice equals merging it once), which makes
-a replayed batch harmless.
+``BucketTable`` holds a keyed table in buckets by key hash. A batch rewrites only the
+buckets that hold its keys. Each bucket has two slots: new rows go to the one not in
+use, and a one-row pointer, written last, then names the slots in use. Readers follow
+the newest pointer, so a batch that fails half-way is never seen, and storage holds at
+most two versions of a bucket and of the pointer. The pointer also names the last batch
+merged, so a replayed batch is known and left out even where merging twice would count
+twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,38 +43,50 @@ class BatchPartitions:
 
 
 @dataclass(frozen=True)
-class SlotTable:
-    root: str
-
-    def _pointer_path(self) -> str:
-        return f"{self.root}/pointer"
-
-    def _slot_path(self, slot: int) -> str:
-        return f"{self.root}/slot={slot}"
-
-    def _head(self, spark: SparkSession) -> tuple[int, int | None]:
-        """(newest version, its slot); (0, None) before the first version."""
-        pointers = read_if_exists(spark, self._pointer_path())
-        if pointers is None:
-            return 0, None
-        row = pointers.agg(F.max("version").alias("v"), F.max_by("slot", "version").alias("slot")).first()
-        if row is None or row["v"] is None:
-            return 0, None
-        return int(row["v"]), int(row["slot"])
+class BucketTable:
+    """A keyed table in ``buckets`` parts by key hash; see the module's text."""
 
-    def current_slot(self, spark: SparkSession) -> int | None:
-        return self._head(spark)[1]
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        slot = self.current_slot(spark)
-        return None if slot is None else spark.read.parquet(self._slot_path(slot))
-
-    def replace(self, df: DataFrame) -> None:
-        """Write ``df`` (which may read the current version) as the next version."""
-        spark = df.sparkSession
-        version, current = self._head(spark)
-        target = 1 if current == 0 else 0
-        df.write.mode("overwrite").parquet(self._slot_path(target))
-        pointer = spark.createDataFrame([(version + 1, target)], "version bigint, slot int")
+    root: str
+    keys: tuple
+    buckets: int = 32
+
+    def _head(self, spark: SparkSession) -> tuple[int, int, list[int]]:
+        """(newest version, last batch merged, slot of each bucket or -1 while it is empty)."""
+        pointers = read_if_exists(spark, f"{self.root}/pointer")
+        row = None if pointers is None else pointers.orderBy(F.desc("version")).first()
+        if row is None:
+            return 0, -1, [-1] * self.buckets
+        return row["version"], row["last_batch"], list(row["slots"])
+
+    def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame | None:
+        """The current rows, of some buckets only if they are named; None while there are none."""
+        slots = self._head(spark)[2]
+        wanted = range(len(slots)) if buckets is None else buckets
+        data = f"{self.root}/data"
+        paths = [f"{data}/bucket={b}/slot={slots[b]}" for b in wanted if slots[b] >= 0]
+        return spark.read.parquet(*paths) if paths else None
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+              batch_id: int | None = None) -> list[int]:
+        """Replace the buckets that ``batch`` has keys in by ``combine(their rows, batch)``,
+        which keeps every key, and return their numbers. A batch that was merged already
+        changes nothing if it comes with its ``batch_id``."""
+        spark = batch.sparkSession
+        version, last_batch, slots = self._head(spark)
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(len(slots))).cast("int")
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+        if not touched or (batch_id is not None and batch_id <= last_batch):
+            return touched
+        rows = combine(self.read(spark, touched), batch)
+        for b in touched:
+            slots[b] = 1 if slots[b] == 0 else 0
+        slot = F.element_at(F.array(*[F.lit(s) for s in slots]), F.col("bucket") + 1)
+        (rows.withColumn("bucket", bucket).withColumn("slot", slot).hint("rebalance", "bucket")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket", "slot").parquet(f"{self.root}/data"))
+        pointer = spark.createDataFrame(
+            [(version + 1, last_batch if batch_id is None else batch_id, slots, (version + 1) % 2)],
+            "version bigint, last_batch bigint, slots array<int>, turn int")
         (pointer.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("version").parquet(self._pointer_path()))
+                .partitionBy("turn").parquet(f"{self.root}/pointer"))
+        return touched

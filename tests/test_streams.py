@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 import compare
 from cohortrec.plans import reference_sql, streams
 from cohortrec.sources.tables import read_table
-from cohortrec.streaming import orders
-from cohortrec.streaming.tables import SlotTable
+from cohortrec.streaming import feeds, orders
+from cohortrec.streaming.tables import BucketTable
 from compare import duck_for
 
 
@@ -77,9 +77,9 @@ def test_purchases_from_lines_that_arrive_before_their_orders(spark, smoke_dir):
 def test_basket_merge_ignores_replayed_batches(spark, smoke_dir, scratch):
     lines = read_table(spark, smoke_dir, "order_products")
     batches = [lines.where(F.pmod(F.xxhash64("order_id", "package_id", "quantity"), F.lit(3)) == i) for i in range(3)]
-    table = SlotTable(tempfile.mkdtemp(prefix="baskets-", dir=scratch))
+    table = orders.basket_table(tempfile.mkdtemp(prefix="baskets-", dir=scratch))
     for batch in [batches[2], batches[0], batches[2], batches[1], batches[0]]:
-        orders.merge_basket_batch(table, batch)
+        table.merge(batch, orders.merge_baskets)
     check(spark, table.read(spark), smoke_dir, "order_basket_merge")
 
 
@@ -87,13 +87,44 @@ def test_reply_cache_is_independent_of_batch_order(spark, smoke_dir, scratch):
     replies = read_table(spark, smoke_dir, "similarity_responses")
     newest_first = replies.orderBy(F.desc("fetched_at")).coalesce(1)
     batches = newest_first.randomSplit([1.0, 1.0, 1.0], seed=7)
-    table = SlotTable(tempfile.mkdtemp(prefix="cache-", dir=scratch))
+    table = orders.reply_table(tempfile.mkdtemp(prefix="cache-", dir=scratch))
     for batch in reversed(batches):
-        orders.merge_reply_batch(table, batch)
-    orders.merge_reply_batch(table, batches[0])
+        table.merge(batch, orders.merge_replies)
+    table.merge(batches[0], orders.merge_replies)
     check(spark, table.read(spark), smoke_dir, "similarity_responses_latest")
 
 
-def test_slot_table_reads_nothing_before_first_version(spark, scratch):
-    table = SlotTable(tempfile.mkdtemp(prefix="empty-", dir=scratch))
+def test_small_batch_rewrites_only_its_buckets(spark, scratch):
+    table = BucketTable(tempfile.mkdtemp(prefix="buckets-", dir=scratch), ("order_id",))
     assert table.read(spark) is None
+    lines = spark.range(500).select(F.col("id").alias("order_id"), (F.col("id") * 2).alias("package_id"))
+    assert sorted(table.merge(lines, orders.merge_baskets, 0)) == list(range(32))
+
+    def files():
+        return {f: f.stat().st_mtime_ns for f in Path(table.root, "data").rglob("*.parquet")}
+
+    before = files()
+    small = spark.createDataFrame([(7, 1), (7, 14), (9999, 5)], "order_id bigint, package_id bigint")
+    touched = table.merge(small, orders.merge_baskets, 1)
+    added = {f for f in files() if f not in before}
+    assert len(touched) <= 2 and before.items() <= files().items()
+    assert {f.parent.parent.name for f in added} == {f"bucket={b}" for b in touched}
+    found = {r["order_id"]: r["items"] for r in table.read(spark).collect()}
+    assert len(found) == 501 and found[7] == [1, 14] and found[9999] == [5] and found[8] == [16]
+    after = files()
+    assert table.merge(small, orders.merge_baskets, 1) == touched and files() == after
+    assert table.merge(small.limit(0), orders.merge_baskets, 2) == []
+
+
+def test_hourly_counts_are_current_after_each_batch_and_replay(spark, smoke_dir, scratch):
+    state = tempfile.mkdtemp(prefix="hours-", dir=scratch)
+    assert feeds.current_hourly_counts(spark, state).count() == 0
+    rows = read_table(spark, smoke_dir, "feed_events")
+    halves = [rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == i) for i in range(2)]
+    feeds.count_batch(state, halves[0], 0)
+    so_far = feeds.hourly_counts(feeds.hourly_partials(halves[0]))
+    assert sorted(feeds.current_hourly_counts(spark, state).select(so_far.columns).collect()) == sorted(so_far.collect())
+    # The run stops after adding the batch, before its counts are published.
+    feeds.hourly_tables(state)[0].merge(feeds.hourly_partials(halves[1]), feeds.add_partials, 1)
+    feeds.count_batch(state, halves[1], 1)
+    check(spark, feeds.current_hourly_counts(spark, state), smoke_dir, "stream_hourly_feed_counts")
