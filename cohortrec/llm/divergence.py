@@ -34,7 +34,7 @@ NOT_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCS, TOP_TERMS = 10, 10
 BILLION, SMOOTHING = 1_000_000_000, 2
 #: Bytes of text worked on at once, rows of counts a task holds, and cells of a shard.
-SLICE_BYTES, HELD_ROWS, SHARD_CELLS = 8 << 20, 1 << 20, 1 << 20
+SLICE_BYTES, HELD_ROWS, SHARD_CELLS = 8 << 20, 1 << 20, 1 << 16
 GROUP = ["lang", "source"]
 _COUNTS = "lang string, source string, term string, n long, docs long"
 
