@@ -19,6 +19,8 @@ class JobConfig:
     min_year: int = 2023
     # Buyers are active when their recorded last order falls in this year; None keeps everyone.
     active_year: int | None = 2023
+    # Take the last order times from the accounts that refresh_last_order_times published.
+    refreshed_accounts: bool = False
     # Feed name -> interaction label.
     feed_labels: tuple = _frozen_map({
         "cart_add": "add-to-cart",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortrec.config import DEFAULT, JobConfig
 from cohortrec.functions.ids import has_id_text, is_integer_text, parse_id
 from cohortrec.functions.labels import apply_aliases, in_list, normalize_label
+from cohortrec.functions.time import within_year
 from cohortrec.operators.interactions import filter_active_users
 from cohortrec.schemas import FEED_EVENTS
 
@@ -124,3 +125,30 @@ def holdout_leaks(holdout_users: DataFrame, **used_buyers: DataFrame) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def last_order_times(buyer_accounts: DataFrame, buyer_orders: DataFrame) -> DataFrame:
+    """Accounts with ``actual_time``, the buyer's latest order; NULL without orders."""
+    latest = buyer_orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.max("order_date").alias("actual_time"))
+    return buyer_accounts.join(latest, "user_id", "left")
+
+
+def with_actual_times(times: DataFrame) -> DataFrame:
+    return times.withColumn("last_order_time", F.col("actual_time")).drop("actual_time")
+
+
+def compare_order_times(times: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
+    """How each stored last order time compares with the orders, and whether it makes the
+    buyer count as active wrongly."""
+    stored, actual = F.col("last_order_time"), F.col("actual_time")
+
+    def active(time):
+        year = config.active_year
+        return F.lit(True) if year is None else F.coalesce(within_year(time, year), F.lit(False))
+
+    status = (
+        F.when(stored.eqNullSafe(actual), "same").when(stored.isNull(), "missing").when(actual.isNull(), "no_orders")
+        .when(stored < actual, "stale").otherwise("ahead"))
+    return times.select(
+        "user_id", stored.alias("stored_time"), "actual_time", status.alias("status"),
+        active(stored).alias("was_active"), active(actual).alias("is_active"))

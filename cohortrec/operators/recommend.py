@@ -73,6 +73,24 @@ def cohort_top_items(candidates: DataFrame, triples: DataFrame, config: JobConfi
     return top_k_items(candidates, cold_start_scores(triples, config), config.k, config.score_decimals)
 
 
+def cohort_item_popularity(ratings: DataFrame, purchase_label: str = DEFAULT.purchase_label) -> DataFrame:
+    """Per cohort and item: ratings, distinct buyers, mean rating and purchase count."""
+    purchase = F.lit(purchase_label.lower())
+    return ratings.where(F.col("rating").isNotNull()).groupBy(*COHORT_KEYS, "item_id").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.countDistinct("user_id").alias("buyers"),
+        F.avg("rating").alias("mean_rating"),
+        F.count(F.when(F.col("event_type") == purchase, 1)).alias("purchases"),
+    )
+
+
+def most_popular_items(popularity: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
+    """Top-k items per cohort by the number of buyers, ties by lower item id."""
+    w = Window.partitionBy(*COHORT_KEYS).orderBy(F.desc("buyers"), F.asc("item_id"))
+    return popularity.where(~F.col("item_id").isin(list(config.exclude_items))).withColumn(
+        "rank", F.row_number().over(w)).where(F.col("rank") <= config.k).select(*COHORT_KEYS, "rank", "item_id")
+
+
 def recommendation_lists(cohorts: DataFrame, top_items: DataFrame) -> DataFrame:
     """One row per requested cohort with its items in rank order; [] when it has none."""
     lists = top_items.groupBy(*COHORT_KEYS).agg(

@@ -142,15 +142,7 @@ def age_decayed_item_scores(
 
 
 def cohort_item_popularity(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
-    """Per cohort and item: ratings, distinct buyers, mean rating and purchase count."""
-    rated = build_ratings(spark, base, config).where(F.col("rating").isNotNull())
-    purchase = F.lit(config.purchase_label.lower())
-    return rated.groupBy(*COHORT_KEYS, "item_id").agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.countDistinct("user_id").alias("buyers"),
-        F.avg("rating").alias("mean_rating"),
-        F.count(F.when(F.col("event_type") == purchase, 1)).alias("purchases"),
-    )
+    return rc.cohort_item_popularity(build_ratings(spark, base, config), config.purchase_label)
 
 
 def parse_similar_items(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cohortrec.config import DEFAULT, JobConfig
 from cohortrec.functions.ids import parse_id
 from cohortrec.operators import interactions as ix
 from cohortrec.operators import ratings as rt
+from cohortrec.plans.accounts import job_sources
 from cohortrec.plans.workspace import job_path, write_run_table, write_table
 from cohortrec.sources.tables import load_sources, read_table
 
@@ -67,7 +68,7 @@ def attach_order_locations(spark: SparkSession, base: str, config: JobConfig = D
 
 def extract_interactions(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Enriched interaction log, written as a table and read back."""
-    out = ix.extract_interactions(load_sources(spark, base), config)
+    out = ix.extract_interactions(job_sources(spark, base, config), config)
     return write_run_table(out, "interactions")
 
 
@@ -120,7 +121,7 @@ def holdout_anti_join(spark: SparkSession, base: str, config: JobConfig = DEFAUL
 
 def build_ratings(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """The ratings plan, not yet written."""
-    return rt.prepare_ratings(load_sources(spark, base), config)
+    return rt.prepare_ratings(job_sources(spark, base, config), config)
 
 
 def ratings_table(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:

@@ -14,7 +14,8 @@ from cohortrec.operators import svdpp as sv
 from cohortrec.operators.ratings import rating_triples
 from cohortrec.plans.evaluation import baseline_report, neighbours_of_baskets, report_path, stored_baskets
 from cohortrec.plans.extraction import ratings_table
-from cohortrec.plans.workspace import job_path
+from cohortrec.plans.workspace import job_path, write_run_table
+from cohortrec.schemas import COHORT_KEYS
 from cohortrec.sources import model_store as ms
 from cohortrec.sources.report_csv import write_report_csv
 
@@ -137,6 +138,23 @@ def cohort_recommendations(spark: SparkSession, base: str, config: JobConfig = D
     return rc.top_k_items(candidates, model_item_scores(model, candidates), config.k, config.score_decimals)
 
 
+def recommender_comparison(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Whether the fitted model is worth running: its lists, the baseline's and plain
+    popularity on the same held-out first baskets."""
+    model = fit_or_load(spark, base, config)
+    ratings = ratings_table(spark, base, config)
+    candidates = write_run_table(rc.cohort_candidates(ratings, config.exclude_items), "candidates")
+    firsts, _ = stored_baskets(spark, base, config)
+    cohorts = candidates.select(*COHORT_KEYS).distinct()
+    ranked = {
+        "popular": rc.most_popular_items(rc.cohort_item_popularity(ratings, config.purchase_label), config),
+        "baseline": rc.cohort_top_items(candidates, rating_triples(ratings), config),
+        "model": rc.top_k_items(candidates, model_item_scores(model, candidates), config.k, config.score_decimals),
+    }
+    lists = {name: rc.recommendation_lists(cohorts, items) for name, items in ranked.items()}
+    return ev.compare_recommenders(firsts, lists, "popular", config.k)
+
+
 def holdout_report(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Evaluation report with the fitted model's lists, also written as CSV."""
     firsts, cohorts = stored_baskets(spark, base, config)
