@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortrec.llm.running import running_total
 from cohortrec.llm.text import word_count
-from cohortrec.plans.workspace import write_run_table
+from cohortrec.plans.workspace import run_path, write_run_table
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
@@ -198,11 +198,13 @@ class Mix:
         """The mixed text, stored by shard: (shard, place, source_no, slot, block, start, doc_id,
         words, text), a row for each document in a block. ``place`` orders a shard so that
         the sources alternate; ``start`` is where the document begins in its source."""
-        return write_run_table(
-            self.parts(whole=False).select(
+        path = run_path(self.docs.sparkSession, "mix-blocks")
+        (self.parts(whole=False).select(
                 "part.shard", (F.col("part.slot") / F.col("slots")).alias("place"), "source_no", "part.slot",
                 "part.block", "start", "doc.doc_id", "part.words", "part.text")
-            .repartition("shard").sortWithinPartitions("shard", "place", "source_no", "start"), "mix-blocks")
+            .repartition("shard").sortWithinPartitions("shard", "place", "source_no", "start")
+            .write.option("compression", "zstd").parquet(path))
+        return self.docs.sparkSession.read.parquet(path)
 
 
 def mixed_blocks(docs: DataFrame, **settings) -> DataFrame:
