@@ -56,7 +56,7 @@ def tokenize_pieces(
                     ids = raw[4 * start : 4 * (start + sequence_tokens)]
                     rows.append((doc_id, start, len(ids) // 4, total, ids))
                 size += len(raw)
-                if size > 1 << 24:
+                if size > 1 << 22:
                     yield table(rows)
                     rows, size = [], 0
             if rows:

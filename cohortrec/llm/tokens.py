@@ -12,7 +12,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_WORDS = 700_000
+MAX_WORDS = 500_000
 _encoders: dict[int, "WordEncoder"] = {}
 
 
