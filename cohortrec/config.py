@@ -29,6 +29,9 @@ class JobConfig:
         "search_quick_add": "search",
     })
     purchase_label: str = "Purchase"
+    # Buyers to hold out, as (number, seed) of a draw that draw_holdout_users published;
+    # None takes the given holdout_users table.
+    holdout_draw: tuple | None = None
     # Interaction labels kept in the enriched log and all that builds on it; None keeps all.
     event_types: tuple | None = None
     # Raw segment labels of accounts that are not customers.
@@ -51,6 +54,8 @@ class JobConfig:
     })
     # Exponential weight per second of absolute event time.
     decay_rate: float = 1e-9
+    # Fold held-out buyers' sub-type segments into their parent, as training always does.
+    alias_holdout: bool = True
     # Rating given to every held-out order line.
     holdout_rating: float = 5.0
     # Recommendation list length and items never recommended (0 stands for a missing item).
@@ -65,6 +70,8 @@ class JobConfig:
     # Orders with more distinct items than this are split across several join tasks
     # when item pairs are formed, so one huge basket never lands in a single task.
     pair_split_items: int = 256
+    # Column of the ratings table that the models train on and take their rating scale from.
+    rating_column: str = "rating"
     # Seeded split of rating pairs.
     seed: int = 42
     test_fraction: float = 0.2

@@ -28,6 +28,11 @@ def epoch_seconds(ts: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of ``ts``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def time_decay(epoch: Column, rate: float) -> Column:
     """exp(-rate * t) on absolute epoch seconds."""
     return F.exp(F.lit(-rate) * epoch)

@@ -31,12 +31,13 @@ def holdout_order_lines(
 def order_baskets(lines: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
     """Distinct items per held-out order, labelled with the cleaned cohort.
 
-    Aliases see the raw segment, as in training; deny lists do not apply, so a
-    denied cohort stays in the evaluation with an empty list.
+    Aliases see the raw segment, as in training, unless ``config.alias_holdout`` is off;
+    deny lists do not apply, so a denied cohort stays in the evaluation with an empty list.
     """
+    aliases = config.segment_alias_map() if config.alias_holdout else {}
     labelled = lines.select(
         "user_id", "order_id", "item_id",
-        normalize_label(apply_aliases(F.col("business_segment"), config.segment_alias_map())).alias("business_segment"),
+        normalize_label(apply_aliases(F.col("business_segment"), aliases)).alias("business_segment"),
         normalize_label(F.col("city_name")).alias("city_name"),
     ).dropna(subset=COHORT_KEYS)
     return labelled.groupBy("user_id", "order_id", *COHORT_KEYS).agg(

@@ -9,6 +9,7 @@ from cohortrec.operators import audits as au
 from cohortrec.operators import sketches as sk
 from cohortrec.operators.ratings import rating_triples
 from cohortrec.operators.similarity import order_item_sets
+from cohortrec.plans.accounts import job_sources
 from cohortrec.plans.extraction import ratings_table
 from cohortrec.plans.workspace import run_path, write_run_table, write_table
 from cohortrec.sources.tables import load_sources, read_table
@@ -46,7 +47,7 @@ def split_feed(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 def holdout_leak_check(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Held-out buyers found downstream; raises HoldoutLeak when there is any."""
-    s = load_sources(spark, base)
+    s = job_sources(spark, base, config)
     ratings = ratings_table(spark, base, config)
     similarity_orders = order_item_sets(s.buyer_orders, s.order_products, s.holdout_users).select("order_id").distinct()
     similarity_buyers = similarity_orders.join(s.buyer_orders.select("order_id", "user_id"), "order_id")

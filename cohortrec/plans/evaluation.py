@@ -14,6 +14,7 @@ from cohortrec.operators import evaluate as ev
 from cohortrec.operators import recommend as rc
 from cohortrec.operators import similarity as sm
 from cohortrec.operators.ratings import rating_triples
+from cohortrec.plans.accounts import job_sources
 from cohortrec.plans.extraction import build_ratings, ratings_table
 from cohortrec.plans.workspace import job_path, write_run_table
 from cohortrec.schemas import COHORT_KEYS
@@ -22,13 +23,13 @@ from cohortrec.sources import tables
 from cohortrec.sources.tables import load_sources
 
 
-def holdout_order_lines(spark: SparkSession, base: str) -> DataFrame:
-    s = load_sources(spark, base)
+def holdout_order_lines(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
+    s = job_sources(spark, base, config)
     return bk.holdout_order_lines(s.holdout_users, s.buyer_accounts, s.buyer_orders, s.order_products)
 
 
 def order_baskets(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
-    return bk.order_baskets(holdout_order_lines(spark, base), config)
+    return bk.order_baskets(holdout_order_lines(spark, base, config), config)
 
 
 def first_basket(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -62,18 +63,18 @@ def hit_rate(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> Dat
 
 
 def item_cooccurrence_counts(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
-    s = load_sources(spark, base)
+    s = job_sources(spark, base, config)
     return sm.item_cooccurrence_counts(sm.order_item_sets(s.buyer_orders, s.order_products, s.holdout_users), config)
 
 
 def similar_items(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
-    s = load_sources(spark, base)
+    s = job_sources(spark, base, config)
     return sm.similar_items(s.buyer_orders, s.order_products, s.holdout_users, config)
 
 
 def neighbours_of_baskets(spark: SparkSession, base: str, baskets: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
     """Each basket with the neighbours of its items; no other item's neighbours are computed."""
-    s = load_sources(spark, base)
+    s = job_sources(spark, base, config)
     asked = write_run_table(baskets.select(F.explode("unique_item_ids").alias("item_id")).distinct(), "asked-items")
     return sm.basket_similar_items(
         baskets, sm.similar_items(s.buyer_orders, s.order_products, s.holdout_users, config, asked))

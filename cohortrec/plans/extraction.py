@@ -115,7 +115,7 @@ def decayed_rating(spark: SparkSession, base: str, config: JobConfig = DEFAULT)
 
 
 def holdout_anti_join(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
-    s = load_sources(spark, base)
+    s = job_sources(spark, base, config)
     return rt.holdout_anti_join(ix.interaction_log(s, config), s.holdout_users)
 
 

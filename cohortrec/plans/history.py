@@ -12,8 +12,8 @@ from cohortrec.operators import backtest as bt
 from cohortrec.operators import conversion as cv
 from cohortrec.operators.interactions import filter_event_types, interaction_log
 from cohortrec.plans import extraction
+from cohortrec.plans.accounts import job_sources
 from cohortrec.plans.workspace import write_run_table
-from cohortrec.sources.tables import load_sources
 
 THIRTY_DAYS = 30 * 86400
 
@@ -37,7 +37,7 @@ def new_buyer_backtest(
 ) -> DataFrame:
     """For every month, the lists that the data before it would have given, checked
     against the first orders of the buyers who joined in it."""
-    s = load_sources(spark, base)
+    s = job_sources(spark, base, config)
     first, last = bt.month_number(first_month), bt.month_number(last_month)
     log = filter_event_types(interaction_log(s, config), config.event_types)
     locations = bt.dated_locations(s.buyer_accounts, s.buyer_orders, config)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ def _config_key(config: JobConfig) -> str:
     return hashlib.sha1(repr(config).encode("utf-8")).hexdigest()[:12]
 
 
-def rating_scale(ratings: DataFrame) -> tuple[float, float]:
-    row = ratings.agg(F.min("rating"), F.max("rating")).first()
+def rating_scale(ratings: DataFrame, rating_col: str = "rating") -> tuple[float, float]:
+    row = ratings.agg(F.min(rating_col), F.max(rating_col)).first()
     if row[0] is None:
         raise ValueError("no ratings")
     return float(row[0]), float(row[1])
@@ -33,7 +34,7 @@ def rating_scale(ratings: DataFrame) -> tuple[float, float]:
 
 def split_triples(spark: SparkSession, base: str, config: JobConfig = DEFAULT):
     ratings = ratings_table(spark, base, config)
-    split = sv.train_test_split(rating_triples(ratings), config.test_fraction, config.seed)
+    split = sv.train_test_split(rating_triples(ratings, config.rating_column), config.test_fraction, config.seed)
     return ratings, split
 
 
@@ -43,18 +44,20 @@ def train_test_split(spark: SparkSession, base: str, config: JobConfig = DEFAULT
 
 def bias_baseline_fit(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Bias-only model over all rating triples, as (kind, id, bias) rows."""
-    triples = rating_triples(ratings_table(spark, base, config))
+    triples = rating_triples(ratings_table(spark, base, config), config.rating_column)
     return sv.bias_table(sv.fit_biases(triples, config))
 
 
 def fit(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> sv.SvdppModel:
     ratings, split = split_triples(spark, base, config)
     train = split.where(~F.col("is_test")).select("user_id", "item_id", "rating")
-    return sv.fit_svdpp(train, rating_scale(ratings), config)
+    return sv.fit_svdpp(train, rating_scale(ratings, config.rating_column), config)
 
 
 def model_location(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> str:
-    return job_path(spark, "model", base, _config_key(config))
+    """Where the model of these settings is stored; how held-out baskets are labelled is
+    no matter of the model."""
+    return job_path(spark, "model", base, _config_key(config.replace(alias_holdout=True)))
 
 
 def fit_or_load(
@@ -166,6 +169,23 @@ def holdout_report(spark: SparkSession, base: str, config: JobConfig = DEFAULT)
     return spark.read.parquet(path)
 
 
+def evaluation_settings(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """How far two choices move the evaluation: models trained on plain or on time-decayed
+    ratings, and held-out segments with or without aliases. Each rating column has a stored
+    model of its own."""
+    top_items = {
+        column: write_run_table(
+            cohort_recommendations(spark, base, config.replace(rating_column=column)), f"top-items-{column}")
+        for column in ("rating", "decayed_rating")}
+    rows = []
+    for aliases in (True, False):
+        firsts, cohorts = stored_baskets(spark, base, config.replace(alias_holdout=aliases))
+        for column, items in top_items.items():
+            quality = ev.list_quality(ev.hit_rate(firsts, rc.recommendation_lists(cohorts, items)))
+            rows.append(quality.select(F.lit(column).alias("rating_column"), F.lit(aliases).alias("alias_holdout"), "*"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def svdpp_predict(spark: SparkSession, base: str, config: JobConfig = DEFAULT) -> DataFrame:
     """The stored model's clipped estimate for every test-side rating row; buyers
     or items the model never saw fall back to the bias terms it has. The model is

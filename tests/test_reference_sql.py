@@ -9,10 +9,10 @@ from __future__ import annotations
 import pytest
 
 import compare
-from cohortrec.plans import audits, evaluation, extraction, reference_sql, streams
+from cohortrec.plans import audits, buyers, evaluation, extraction, reference_sql, streams
 from compare import duck_for, folder_or_skip
 
-JOB_MODULES = (extraction, evaluation, audits, streams)
+JOB_MODULES = (extraction, evaluation, audits, streams, buyers)
 
 
 def job(name: str):
