@@ -8,7 +8,8 @@ there are. Only (hash, kept id, size) of repeated texts is then joined back.
 Defined cases: a null text counts as empty, and empty texts are copies of each
 other; a null id never wins over another id; rows that repeat the kept id are all
 kept; an empty table gives an empty result; other columns of the input pass
-through, except that the columns added here replace columns of the same name.
+through. Where columns are added, they replace columns of the same name; where copies
+are dropped, all columns of the input keep their values.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortrec.plans.workspace import write_run_table
 
 _HASH, _BODY = "__hash", "__body"
+_MARKS = ("keep_id", "group_size", "kept")
 
 
 def content_hash(text: Column) -> Column:
@@ -77,7 +79,9 @@ def _attach(rows: DataFrame, groups: DataFrame, keys: list[str], id_col: str) ->
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """One document of each text, with the columns of the input."""
-    return mark_exact_duplicates(docs, keep=keep).where("kept").select(*docs.columns)
+    aside = {c: f"__input_{c}" for c in docs.columns if c in _MARKS}
+    marked = mark_exact_duplicates(docs.withColumnsRenamed(aside), keep=keep)
+    return marked.where("kept").select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
