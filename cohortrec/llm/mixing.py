@@ -16,6 +16,7 @@ count as rows of their own; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -120,8 +121,19 @@ def _word_starts(data: bytes) -> np.ndarray:
     return np.flatnonzero(~space & np.append(True, space[:-1]))
 
 
+def _deflated(text: str) -> Column:
+    """Whole texts, deflated one by one: they take less room between tasks than with
+    Spark's own fast codec."""
+
+    @F.pandas_udf("binary")
+    def deflate(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: zlib.compress(t.encode()))
+
+    return deflate(text)
+
+
 def _cut(block_words: int, shards: int, seed: int, whole: bool):
-    """The parts of each text that the mix takes. With ``whole``, neighbouring blocks that
+    """The parts of each deflated text that the mix takes. With ``whole``, neighbouring blocks that
     the same pass takes stay one part."""
 
     @F.pandas_udf("array<struct<shard: long, slot: long, block: long, words: long, text: string>>")
@@ -130,7 +142,7 @@ def _cut(block_words: int, shards: int, seed: int, whole: bool):
         found = [[] for _ in text]
         for source, rows in source_no.groupby(source_no).indices.items():
             begin, end = start.to_numpy()[rows], (start + size).to_numpy()[rows]
-            data = [text.iloc[i].encode() for i in rows]
+            data = [zlib.decompress(text.iloc[i]) for i in rows]
             words = [np.append(_word_starts(d), len(d)) for d in data]
             n_slots = int(slots.iloc[rows[0]])
             shard, ends = _shard_ends(int(source), n_slots, shards, seed)
@@ -189,9 +201,10 @@ class Mix:
         """(doc, source_no, start, slots, part) for every part of a text that the mix takes;
         ``doc`` holds the other columns of the document."""
         others = F.struct(*[self.docs[c] for c in self.docs.columns if c != "text"]).alias("doc")
-        texts = self.docs.select(others, "doc_id", "source", "text", *self._measures())
+        texts = self.docs.where(word_count(F.col("text")) > 0).select(
+            others, "doc_id", "source", _deflated("text").alias("text"), *self._measures())
         cut = _cut(self.block_words, self.shards, self.seed, whole)
-        return self.placed(texts).where("size > 0").select("doc", "source_no", "start", "slots", F.explode(
+        return self.placed(texts).select("doc", "source_no", "start", "slots", F.explode(
             cut("text", "start", "size", "source_no", "blocks", "slots")).alias("part"))
 
     def blocks(self) -> DataFrame:
