@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortrec.llm.running import running_total
-from cohortrec.llm.text import word_count
+from cohortrec.llm.text import WORD, word_count
 from cohortrec.plans.workspace import run_path, write_run_table
 
 WEIGHTS = (1, 2, 3)
@@ -201,7 +201,7 @@ class Mix:
         """(doc, source_no, start, slots, part) for every part of a text that the mix takes;
         ``doc`` holds the other columns of the document."""
         others = F.struct(*[self.docs[c] for c in self.docs.columns if c != "text"]).alias("doc")
-        texts = self.docs.where(word_count(F.col("text")) > 0).select(
+        texts = self.docs.where(F.col("text").rlike(WORD)).select(
             others, "doc_id", "source", _deflated("text").alias("text"), *self._measures())
         cut = _cut(self.block_words, self.shards, self.seed, whole)
         return self.placed(texts).select("doc", "source_no", "start", "slots", F.explode(
