@@ -38,6 +38,18 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 NO_DATE = "1970-01-01T00:00:00Z"
 
 
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder, and the folder's path in it."""
+    return fs.FileSystem.from_uri(arrow_address(folder))
+
+
+def arrow_address(folder: str) -> str:
+    """Arrow's name for a folder that Spark addresses by a Hadoop scheme of its own:
+    ``s3a`` and ``s3n`` are ``s3``, and ``dbfs`` is mounted at /dbfs."""
+    folder = re.sub(r"^s3[an]://", "s3://", folder)
+    return re.sub(r"^dbfs:/+", "/dbfs/", folder)
+
+
 def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode("ascii")
 
@@ -122,7 +134,7 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE
     returns the list of archives, a stored table of (path, records)."""
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_folder(folder)
         store.create_dir(root)
         out, size, count, path = None, 0, 0, ""
         for batch in batches:
@@ -150,7 +162,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
     """The records of all listed archives; without ``payloads`` only their digests."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_folder(folder)
         for path in (path for batch in batches for path in batch["path"]):
             rows, size = [], 0
             with store.open_input_stream(path, compression=None) as stream:

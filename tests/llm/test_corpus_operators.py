@@ -291,3 +291,10 @@ def test_chat_reads_back_and_masks_only_learned_texts(spark):
     assert [tuple(t) for t in rows[1]["turns"]] == [(r or "", t or "") for _, _, r, t in order]
     assert rows[1]["learned"] == r"a \ <\| b" + "é<" and rows[1]["formatted"].count("<|role|>") == 4
     assert rows[2]["learned"] == "" and chat.format_conversations(turns.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder, address", [
+    ("s3a://bucket/a/s3a://b", "s3://bucket/a/s3a://b"), ("s3n://bucket/a", "s3://bucket/a"), ("dbfs:/a/b", "/dbfs/a/b"),
+    ("dbfs:///a", "/dbfs/a"), ("hdfs://host:8020/a", "hdfs://host:8020/a"), ("file:/a", "file:/a"), ("/a/b", "/a/b")])
+def test_archives_accept_folders_as_spark_names_them(folder, address):
+    assert warc.arrow_address(folder) == address
