@@ -114,15 +114,16 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum
-    of its token ids."""
-    pieces = tokenize_pieces(docs, tokenizer_file).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(write_run_table(pieces, "pack-pieces"))
+    """The pieces of all documents with their token ``ids``, each with its place in the
+    packed sequences."""
+    return pack_pieces(write_run_table(tokenize_pieces(docs, tokenizer_file), "pack-pieces"))
 
 
 def packed_documents(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens. ``tokenizer_file`` is by
-    default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    """Where all documents lie in sequences of 2048 tokens, with a checksum of each piece's
+    ids. ``tokenizer_file`` is by default ``word_bpe_49k.json`` in the folder that
+    TOKENIZER_DIR names."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(spark.read.parquet(f"{base}/documents.parquet"), tokenizer_file)
+    pieces = tokenize_pieces(spark.read.parquet(f"{base}/documents.parquet"), tokenizer_file).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(write_run_table(pieces, "pack-pieces"))

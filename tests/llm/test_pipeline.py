@@ -61,6 +61,8 @@ def test_stages_keep_columns_and_drop_copies(spark, base, rows):
 def test_whole_pipeline_fills_sequences_without_gaps(spark, base):
     sequences = {}
     for r in corpus_pipeline.run(spark, base).collect():
+        assert len(r["ids"]) == 4 * r["length"]
+        assert r["ids"].endswith(b"\1\0\0\0") or r["start"] + r["length"] < r["doc_tokens"]
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     assert sequences
     for pieces in sequences.values():
