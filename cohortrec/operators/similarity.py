@@ -9,7 +9,9 @@ task, each order is split into ceil(m / pair_split_items) salt buckets by a
 hash of the item on one side of the self-join, while the other side repeats the
 order's rows once per bucket. Each (order, bucket) join key then holds at most
 pair_split_items x m pairs, and the buckets spread over the cluster. Counts are
-summed with a partial aggregate right after the join.
+summed with a partial aggregate right after the join. That aggregate holds the
+distinct pairs of its task, so the join has as many tasks as the number of pairs,
+not the far smaller number of basket rows, asks for.
 
 Callers that need the neighbours of some items only name them: then only orders that
 hold one of them are joined, and pairs start from those items alone, while item counts
@@ -24,9 +26,11 @@ from pyspark.sql import functions as F
 from cohortrec.config import DEFAULT, JobConfig
 from cohortrec.functions.arrays import or_empty
 from cohortrec.functions.replies import reply_items, reply_outcome
+from cohortrec.plans.workspace import write_run_table
 from cohortrec.schemas import COHORT_KEYS
 
 BASKET_KEYS = ["user_id", *COHORT_KEYS]
+PAIRS_PER_TASK = 1 << 21
 
 
 def order_item_sets(buyer_orders: DataFrame, order_products: DataFrame, holdout_users: DataFrame) -> DataFrame:
@@ -41,16 +45,29 @@ def order_item_sets(buyer_orders: DataFrame, order_products: DataFrame, holdout_
 
 def _counted_rows(item_sets: DataFrame, paired: DataFrame, config: JobConfig) -> DataFrame:
     """``paired`` rows with the order's number of salt buckets and the item's baskets
-    among all ``item_sets``."""
+    among all ``item_sets``, stored because both sides of the pairs read them."""
     per_item = item_sets.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_baskets"))
     per_order = paired.groupBy("order_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(float(config.pair_split_items))).cast("int").alias("splits")
     )
-    return paired.join(per_order, "order_id").join(per_item, "item_id")
+    return write_run_table(paired.join(per_order, "order_id").join(per_item, "item_id"), "counted-items")
+
+
+def pair_tasks(paired: DataFrame) -> int:
+    """Number of tasks among which the pairs within each order are to be formed."""
+    sizes = paired.groupBy("order_id").agg(F.count(F.lit(1)).alias("m"))
+    pairs = sizes.agg(F.sum(F.col("m") * F.col("m"))).first()[0] or 0
+    return max(paired.sparkSession.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
+
+
+def _join_in_orders(left: DataFrame, right: DataFrame, tasks: int) -> DataFrame:
+    keys = ["order_id", "salt"]
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
 
 
 def item_cooccurrence_counts(item_sets: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
     """(item_a < item_b, together, count_a, count_b) for every pair sharing a basket."""
+    item_sets = write_run_table(item_sets, "item-sets")
     rows = _counted_rows(item_sets, item_sets, config)
     left = rows.select(
         "order_id",
@@ -64,7 +81,7 @@ def item_cooccurrence_counts(item_sets: DataFrame, config: JobConfig = DEFAULT)
         F.col("item_id").alias("item_b"),
         F.col("n_baskets").alias("count_b"),
     )
-    pairs = left.join(right, ["order_id", "salt"]).where(F.col("item_a") < F.col("item_b"))
+    pairs = _join_in_orders(left, right, pair_tasks(item_sets)).where(F.col("item_a") < F.col("item_b"))
     return pairs.groupBy("item_a", "item_b", "count_a", "count_b").agg(
         F.count(F.lit(1)).alias("together")
     ).select("item_a", "item_b", "together", "count_a", "count_b")
@@ -97,16 +114,18 @@ def nearest_items(counted: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
 def cooccurrence_of(item_sets: DataFrame, asked: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
     """(item_id, similar_item_id, together, n_i, n_j) for the ``asked`` items only."""
     asked = asked.select("item_id").distinct()
+    item_sets = write_run_table(item_sets, "item-sets")
     holding = item_sets.join(asked, "item_id", "left_semi").select("order_id").distinct()
-    rows = _counted_rows(item_sets, item_sets.join(holding, "order_id", "left_semi"), config)
+    paired = write_run_table(item_sets.join(holding, "order_id", "left_semi"), "paired-items")
+    rows = _counted_rows(item_sets, paired, config)
     left = rows.join(asked, "item_id", "left_semi").select(
         "order_id", "item_id", F.col("n_baskets").alias("n_i"),
         F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("salt"))
     right = rows.select(
         "order_id", F.col("item_id").alias("similar_item_id"), F.col("n_baskets").alias("n_j"),
         F.pmod(F.xxhash64("item_id"), F.col("splits")).cast("int").alias("salt"))
-    return left.join(right, ["order_id", "salt"]).where(F.col("item_id") != F.col("similar_item_id")).groupBy(
-        "item_id", "similar_item_id", "n_i", "n_j").agg(F.count(F.lit(1)).alias("together"))
+    pairs = _join_in_orders(left, right, pair_tasks(paired)).where(F.col("item_id") != F.col("similar_item_id"))
+    return pairs.groupBy("item_id", "similar_item_id", "n_i", "n_j").agg(F.count(F.lit(1)).alias("together"))
 
 
 def similar_items(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortrec.config import DEFAULT
 from cohortrec.functions.replies import reply_items, reply_outcome
 from cohortrec.operators import audits as au
+from cohortrec.operators import similarity
 from cohortrec.operators.interactions import filter_event_types
 from cohortrec.operators.svdpp import fit_biases, fit_svdpp, pair_hash_share
 from cohortrec.plans import audits, evaluation, extraction, workspace
@@ -114,3 +115,12 @@ def test_run_tables_are_removed_on_request(spark):
     assert workspace.remove_run_tables(spark) >= 1
     with pytest.raises(Exception):
         spark.read.parquet(path).count()
+
+
+def test_pairs_of_baskets_set_the_number_of_join_tasks(spark, monkeypatch):
+    baskets = spark.range(40).selectExpr("id div 20 order_id", "id % 20 item_id")  # 2 baskets of 20 items
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 20)
+    assert similarity.pair_tasks(baskets) == 40
+    counts = similarity.item_cooccurrence_counts(baskets)
+    assert {tuple(r) for r in counts.collect()} == {(a, b, 2, 2, 2) for b in range(20) for a in range(b)}
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
