@@ -15,11 +15,14 @@ columns are ignored.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrec.llm.running import running_total
@@ -30,12 +33,30 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 
 
+def deflate(ids: bytes) -> bytes:
+    """Unsigned 32-bit ids, halved in width where all fit, and compressed."""
+    wide = np.frombuffer(ids, "<u4")
+    return zlib.compress(ids if wide.max() >> 16 else wide.astype("<u2").tobytes(), 1)
+
+
+def inflate(ids: Column, length: Column) -> Column:
+    """Restore the deflated ids of pieces of ``length`` tokens."""
+
+    @F.pandas_udf("binary")
+    def restore(ids: pd.Series, length: pd.Series) -> pd.Series:
+        raw = [zlib.decompress(i) for i in ids]
+        return pd.Series([np.frombuffer(r, f"<u{len(r) // n}").astype("<u4").tobytes() for r, n in zip(raw, length)])
+
+    return restore(ids, length)
+
+
 def tokenize_pieces(
     docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
-    end_token: int = END_TOKEN,
+    end_token: int = END_TOKEN, deflated: bool = False,
 ) -> DataFrame:
     """Pieces of at most ``sequence_tokens`` tokens: doc_id, start, length, doc_tokens
-    and ``ids``, the piece's ids as little-endian unsigned 32-bit integers."""
+    and ``ids``, the piece's ids as little-endian unsigned 32-bit integers. ``deflated``
+    ids take about a third of the room until ``inflate`` restores them."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     end = end_token.to_bytes(4, "little")
     schema = pa.schema([
@@ -54,7 +75,7 @@ def tokenize_pieces(
                 total = len(raw) // 4
                 for start in range(0, total, sequence_tokens):
                     ids = raw[4 * start : 4 * (start + sequence_tokens)]
-                    rows.append((doc_id, start, len(ids) // 4, total, ids))
+                    rows.append((doc_id, start, len(ids) // 4, total, deflate(ids) if deflated else ids))
                 size += len(raw)
                 if size > 1 << 22:
                     yield table(rows)
@@ -115,8 +136,9 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> Da
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """The pieces of all documents with their token ``ids``, each with its place in the
-    packed sequences."""
-    return pack_pieces(write_run_table(tokenize_pieces(docs, tokenizer_file), "pack-pieces"))
+    packed sequences. The ids are stored and shuffled deflated."""
+    pieces = write_run_table(tokenize_pieces(docs, tokenizer_file, deflated=True), "pack-pieces")
+    return pack_pieces(pieces).withColumn("ids", inflate(F.col("ids"), F.col("length")))
 
 
 def packed_documents(spark: SparkSession, base: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -178,6 +178,18 @@ def test_packing_loses_no_token(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_packing_moves_deflated_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(1, "the cat and the dog " * 3000), (2, None)], "doc_id long, text string")
+    plain, small = packing.tokenize_pieces(docs, path), packing.tokenize_pieces(docs, path, deflated=True)
+    assert small.select(*small.columns[:-1], packing.inflate(small["ids"], small["length"])).collect() == plain.collect()
+    room = [p.agg(F.sum(F.octet_length("ids"))).first()[0] for p in (plain, small)]
+    assert room[1] < room[0] / 2
+    wide = np.array([1, 70000, 3], "<u4").tobytes()
+    one = spark.createDataFrame([(bytearray(packing.deflate(wide)), 3)], "ids binary, length long")
+    assert bytes(one.select(packing.inflate(one["ids"], one["length"])).first()[0]) == wide
+
+
 def test_patterns_place_every_length():
     histogram = {2048: 3, 1000: 7, 700: 10, 48: 5, 1: 40}
     placed = Counter()
