@@ -70,8 +70,8 @@ def tokenize_pieces(
         encoder = word_encoder(definition.value)
         for batch in batches:
             rows, size = [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                raw = encoder.encode(text.as_py() or "") + end
+            for doc_id, raw in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                raw += end
                 total = len(raw) // 4
                 for start in range(0, total, sequence_tokens):
                     ids = raw[4 * start : 4 * (start + sequence_tokens)]

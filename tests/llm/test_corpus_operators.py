@@ -10,10 +10,13 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortrec.llm import (
     chat, exact_dedup, jaccard, language, mixing, neighbors, packing, repeats, scoring, warc)
@@ -160,8 +163,6 @@ def test_permutation_visits_every_index():
 
 
 def test_packing_loses_no_token(docs, no_docs, texts):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
     pieces = packing.tokenize_pieces(docs, path)
@@ -178,6 +179,24 @@ def test_packing_loses_no_token(docs, no_docs, texts):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_texts_share_the_words_they_learn(monkeypatch):
+    from cohortrec.llm import tokens
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, texts = Tokenizer.from_file(path), [
+        "The cat, the CAT. the\ncat", None, "", "a., b.. 3. it's 'S É. éa, x\ty", "the  end. ", "ǅ, İ. K\u0331."]
+    expected = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encoder, learned = tokens.WordEncoder(Path(path).read_text("utf-8")), []
+    learn = encoder._learn
+    encoder._learn = lambda words: learned.extend(words) or learn(words)
+    assert list(encoder.encode(pa.array(texts[:3]))) == expected[:3]
+    assert sorted(learned) == ["", ",", ".", "cat", "the"]
+    monkeypatch.setattr(tokens, "GROUP_BYTES", 8)
+    monkeypatch.setattr(tokens, "MAX_WORDS", 3)
+    assert list(encoder.encode(pa.array(texts * 3))) == expected * 3
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
+
+
 def test_packing_moves_deflated_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([(1, "the cat and the dog " * 3000), (2, None)], "doc_id long, text string")
