@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_WORDS = 200_000
+MAX_WORDS = 100_000
 GROUP_BYTES = 1 << 22
 #: A letter that stays one letter in small, and the full stop or comma that ends the word.
 LAST_LETTER = (
@@ -59,15 +59,9 @@ class WordEncoder(dict):
             self.update((w, ids) for w, ids in zip(words, found) if ids is not None)
         for i, ids in zip(new, self._learn([words[i] for i in new])):
             found[i] = ids
-        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids, begin = np.frombuffer(b"".join(found), "<u4"), np.cumsum(size) - size
-        at = coded.indices.to_numpy()
-        size, begin = size[at], begin[at]
-        after = np.append(0, np.cumsum(size))
-        raw = ids[np.repeat(begin - after[:-1], size) + np.arange(after[-1])].tobytes()
-        ends = (after[parts.offsets.to_numpy()] * 4).tolist()
+        ends = parts.offsets.to_pylist()
         for start, stop in zip(ends, ends[1:]):
-            yield raw[start:stop]
+            yield b"".join([found[i] for i in coded.indices[start:stop].to_numpy().tolist()])
 
     def _learn(self, words: list[str]) -> list[bytes]:
         """Encode new words. Small letters a to z need none of the steps before the model."""
