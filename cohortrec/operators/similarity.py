@@ -43,14 +43,15 @@ def order_item_sets(buyer_orders: DataFrame, order_products: DataFrame, holdout_
     return lines.join(orders, "order_id", "left_semi").distinct()
 
 
-def _counted_rows(item_sets: DataFrame, paired: DataFrame, config: JobConfig) -> DataFrame:
-    """``paired`` rows with the order's number of salt buckets and the item's baskets
-    among all ``item_sets``, stored because both sides of the pairs read them."""
+def _counted_rows(item_sets: DataFrame, config: JobConfig) -> DataFrame:
+    """``item_sets`` rows with the order's number of salt buckets and the item's baskets,
+    stored because both sides of the pairs read them."""
+    item_sets = write_run_table(item_sets, "item-sets")
     per_item = item_sets.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_baskets"))
-    per_order = paired.groupBy("order_id").agg(
+    per_order = item_sets.groupBy("order_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(float(config.pair_split_items))).cast("int").alias("splits")
     )
-    return write_run_table(paired.join(per_order, "order_id").join(per_item, "item_id"), "counted-items")
+    return write_run_table(item_sets.join(per_order, "order_id").join(per_item, "item_id"), "counted-items")
 
 
 def pair_tasks(paired: DataFrame) -> int:
@@ -67,8 +68,7 @@ def _join_in_orders(left: DataFrame, right: DataFrame, tasks: int) -> DataFrame:
 
 def item_cooccurrence_counts(item_sets: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
     """(item_a < item_b, together, count_a, count_b) for every pair sharing a basket."""
-    item_sets = write_run_table(item_sets, "item-sets")
-    rows = _counted_rows(item_sets, item_sets, config)
+    rows = _counted_rows(item_sets, config)
     left = rows.select(
         "order_id",
         F.pmod(F.xxhash64("item_id"), F.col("splits")).cast("int").alias("salt"),
@@ -81,7 +81,7 @@ def item_cooccurrence_counts(item_sets: DataFrame, config: JobConfig = DEFAULT)
         F.col("item_id").alias("item_b"),
         F.col("n_baskets").alias("count_b"),
     )
-    pairs = _join_in_orders(left, right, pair_tasks(item_sets)).where(F.col("item_a") < F.col("item_b"))
+    pairs = _join_in_orders(left, right, pair_tasks(rows)).where(F.col("item_a") < F.col("item_b"))
     return pairs.groupBy("item_a", "item_b", "count_a", "count_b").agg(
         F.count(F.lit(1)).alias("together")
     ).select("item_a", "item_b", "together", "count_a", "count_b")
@@ -114,14 +114,13 @@ def nearest_items(counted: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
 def cooccurrence_of(item_sets: DataFrame, asked: DataFrame, config: JobConfig = DEFAULT) -> DataFrame:
     """(item_id, similar_item_id, together, n_i, n_j) for the ``asked`` items only."""
     asked = asked.select("item_id").distinct()
-    item_sets = write_run_table(item_sets, "item-sets")
-    holding = item_sets.join(asked, "item_id", "left_semi").select("order_id").distinct()
-    paired = write_run_table(item_sets.join(holding, "order_id", "left_semi"), "paired-items")
-    rows = _counted_rows(item_sets, paired, config)
-    left = rows.join(asked, "item_id", "left_semi").select(
+    rows = _counted_rows(item_sets, config)
+    asked_rows = rows.join(asked, "item_id", "left_semi")
+    paired = rows.join(asked_rows.select("order_id").distinct(), "order_id", "left_semi")
+    left = asked_rows.select(
         "order_id", "item_id", F.col("n_baskets").alias("n_i"),
         F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("salt"))
-    right = rows.select(
+    right = paired.select(
         "order_id", F.col("item_id").alias("similar_item_id"), F.col("n_baskets").alias("n_j"),
         F.pmod(F.xxhash64("item_id"), F.col("splits")).cast("int").alias("salt"))
     pairs = _join_in_orders(left, right, pair_tasks(paired)).where(F.col("item_id") != F.col("similar_item_id"))
